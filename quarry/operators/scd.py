@@ -224,7 +224,7 @@ def change_set(source: DataFrame, current: DataFrame, spec: DimensionSpec, as_of
     ``end_date = as_of``, 'N'), the new versions of changed keys and first
     versions of keys without a current version (``effective_date = as_of``).
     """
-    as_of_col = F.lit(as_of).cast("date")
+    as_of_col = (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("date")
     changed = changed_rows(source, current, spec, null_safe=null_safe)
     out_cols = [spec.sk, spec.key, *spec.tracked, "effective_date", "end_date", "is_current", *spec.carried]
     expired = changed.select(

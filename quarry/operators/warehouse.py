@@ -155,3 +155,38 @@ def row_count_audit(models: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def demote_stale_latest(df: DataFrame, keys: list[str], order_by: str = "effective_date",
+                        flag: str = "is_latest_balance", scope=None, tiebreak: str | None = None) -> DataFrame:
+    """Keep the latest flag only on the newest row of each key group; demote the rest to 'N'.
+
+    Among rows in ``scope`` (by default all) flagged 'Y', a group's rows are
+    ranked by ``order_by`` descending. Without ``tiebreak`` every row whose date
+    equals that of a row ranked second or later is demoted, so a tie on the
+    newest date demotes all tied rows; rows with a NULL key or NULL date never
+    match and keep their flag. With ``tiebreak`` exactly one newest row keeps it.
+    Computed with one grouped aggregate joined back, so no group is sorted whole.
+    """
+    in_scope = F.col(flag) == "Y"
+    if scope is not None:
+        in_scope = in_scope & scope
+    cand = df.filter(in_scope & F.col(order_by).isNotNull())
+    for k in keys:
+        cand = cand.filter(F.col(k).isNotNull())
+    if tiebreak is None:
+        tops = cand.groupBy(*keys).agg(F.max(order_by).alias("_top"))
+        at_top = cand.join(tops, keys).filter(F.col(order_by) == F.col("_top")).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n_top"), F.first("_top").alias("_top"))
+        keep = at_top.filter(F.col("_n_top") == 1).select(*keys, F.col("_top").alias("_keep_date"))
+        joined = df.join(tops.withColumnRenamed("_top", "_group_top"), keys, "left").join(keep, keys, "left")
+        demote = (
+            in_scope & F.col("_group_top").isNotNull() & F.col(order_by).isNotNull()
+            & ~F.coalesce(F.col(order_by) == F.col("_keep_date"), F.lit(False))
+        )
+        return joined.withColumn(flag, F.when(demote, F.lit("N")).otherwise(F.col(flag))).select(*df.columns)
+    best = cand.groupBy(*keys).agg(F.max(F.struct(order_by, tiebreak)).alias("_best"))
+    joined = df.join(best, keys, "left")
+    is_best = (F.col(order_by) == F.col(f"_best.{order_by}")) & (F.col(tiebreak) == F.col(f"_best.{tiebreak}"))
+    demote = in_scope & F.col("_best").isNotNull() & ~F.coalesce(is_best, F.lit(False))
+    return joined.withColumn(flag, F.when(demote, F.lit("N")).otherwise(F.col(flag))).select(*df.columns)

@@ -67,7 +67,7 @@ def refresh_dimension(spark: SparkSession, feed: DataFrame, spec: scd.DimensionS
         pending = pending.filter(F.col("d") > F.lit(after))
     bounds = pending.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
     if bounds["hi"] is None:
-        return dim if dim is not None else spark.createDataFrame([], schema)
+        return dim.select(*spec.columns) if dim is not None else spark.createDataFrame([], schema)
     if days_per_version is None:
         stops = [bounds["hi"]]
     else:
@@ -137,7 +137,8 @@ def customer_key_history(spark: SparkSession, data_dir: str, keys: list[str] | N
 
 def _default_cutoff(feed: DataFrame):
     """Start of the feed's last calendar month: the load of the latest month's deliveries."""
-    return feed.agg(F.date_trunc("month", F.max("updated_at")).alias("c")).first()["c"]
+    first_of_month = F.date_trunc("month", F.max("updated_at"))
+    return feed.agg(F.date_format(first_of_month, "yyyy-MM-dd HH:mm:ss").alias("c")).first()["c"]
 
 
 CHANGE_SET_COLUMNS = ["customer_sk", "customer_id", *scd.CUSTOMER_DIMENSION.tracked,
@@ -156,9 +157,9 @@ def customer_change_set(spark: SparkSession, data_dir: str, cutoff=None, as_of=N
     feed = _feed(spark, data_dir, "customer_feed").filter(F.col("updated_at").isNotNull())
     if cutoff is None:
         cutoff = _default_cutoff(feed)
-    if as_of is None:
-        as_of = cutoff.date() if hasattr(cutoff, "date") else cutoff
     cut = F.lit(cutoff).cast("timestamp")
+    if as_of is None:
+        as_of = F.to_date(cut)
     before = scd.latest_rows(feed.filter(F.col("updated_at") < cut), spec)
     current = before.withColumn("effective_date", F.to_date("updated_at")).withColumn(
         "customer_sk", scd.version_key(spec)
@@ -296,3 +297,155 @@ def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None)
     counts = W.row_count_audit({**stg, **marts})
     counts.coalesce(1).write.mode("overwrite").parquet(f"{root}/_row_counts")
     return spark.read.parquet(f"{root}/_row_counts").select("model", F.col("row_count").cast("bigint"))
+
+
+# Reference SQL (DuckDB) stating what the warehouse analyses return, over the feeds as views.
+
+def _sk_sql(expr: str) -> str:
+    """The surrogate-key rule in SQL: the first 15 hex digits of an MD5, as a bigint."""
+    return f"('0x' || substr(md5({expr}), 1, 15))::BIGINT"
+
+
+def _utc_date(col: str) -> str:
+    return f"CAST(timezone('UTC', {col}) AS DATE)"
+
+
+def _latest_order_sql(tracked: tuple[str, ...], extra: tuple[str, ...] = ()) -> str:
+    return ", ".join(["updated_at DESC"] + [f"{c} DESC NULLS LAST" for c in (*tracked, *extra)])
+
+
+def history_sql(table: str, spec: scd.DimensionSpec) -> str:
+    """CTEs ``daily``, ``flagged`` and ``dim`` building a type-2 dimension from a feed day by day."""
+    tracked = spec.tracked
+    attrs = ", ".join(tracked)
+    changed = " OR ".join(f"{c} IS DISTINCT FROM p_{c}" for c in tracked)
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in tracked)
+    return f"""
+daily AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY {spec.key}, batch_date
+                                 ORDER BY {_latest_order_sql(tracked, ('created_at',))}) AS rn
+    FROM (SELECT *, {_utc_date('updated_at')} AS batch_date FROM {table} WHERE updated_at IS NOT NULL)
+  ) WHERE rn = 1
+),
+flagged AS (
+  SELECT *, row_number() OVER w AS k, {lags}
+  FROM daily WINDOW w AS (PARTITION BY {spec.key} ORDER BY batch_date)
+),
+opened AS (SELECT * FROM flagged WHERE k = 1 OR {changed}),
+dim AS (
+  SELECT {_sk_sql(f"{spec.key} || '|' || strftime(batch_date, '%Y-%m-%d')")} AS {spec.sk},
+         {spec.key}, {attrs},
+         batch_date AS effective_date,
+         lead(batch_date) OVER (PARTITION BY {spec.key} ORDER BY batch_date) AS end_date,
+         CASE WHEN lead(batch_date) OVER (PARTITION BY {spec.key} ORDER BY batch_date) IS NULL
+              THEN 'Y' ELSE 'N' END AS is_current,
+         created_at, updated_at
+  FROM opened
+)"""
+
+
+CUSTOMER_HISTORY_SQL = history_sql("customer_feed", scd.CUSTOMER_DIMENSION)
+PRODUCT_HISTORY_SQL = history_sql("product_feed", scd.PRODUCT_DIMENSION)
+_CUST_COLS = ", ".join(scd.CUSTOMER_DIMENSION.tracked)
+
+CUSTOMER_DIMENSION_SQL = f"WITH {CUSTOMER_HISTORY_SQL} SELECT * FROM dim"
+PRODUCT_DIMENSION_SQL = f"WITH {PRODUCT_HISTORY_SQL} SELECT * FROM dim"
+
+CUSTOMER_KEY_HISTORY_SQL = f"""WITH {CUSTOMER_HISTORY_SQL}
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY effective_date) AS INTEGER) AS version_no,
+       {_CUST_COLS}, effective_date, end_date, is_current
+FROM dim"""
+
+CURRENT_CUSTOMERS_SQL = f"""
+SELECT customer_id, {_CUST_COLS}, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY {_latest_order_sql(scd.CUSTOMER_DIMENSION.tracked)}) AS rn
+  FROM customer_feed WHERE updated_at IS NOT NULL
+) WHERE rn = 1"""
+
+ORDER_TOTALS_SQL = """
+SELECT o.order_id, count(l.order_item_id) AS line_count,
+       CAST(sum(l.unit_price * l.quantity) AS DECIMAL(38,2)) AS order_total
+FROM (SELECT DISTINCT order_id FROM order_headers) o
+LEFT JOIN order_lines l ON l.order_id = o.order_id
+GROUP BY o.order_id"""
+
+PAYABLE_ORDERS_SQL = """
+SELECT order_id, order_status, total_amount AS amount
+FROM order_headers
+WHERE order_status IS NOT NULL AND order_status NOT IN ('cancelled', 'pending')"""
+
+ORDER_ANALYSIS_SQL = f"""
+WITH latest AS ({CURRENT_CUSTOMERS_SQL}),
+counts AS (SELECT order_id, count(*) AS n FROM order_lines GROUP BY order_id)
+SELECT c.first_name, c.last_name, o.order_date, o.total_amount, coalesce(n.n, 0) AS total_items
+FROM order_headers o
+JOIN latest c ON c.customer_id = o.customer_id
+LEFT JOIN counts n ON n.order_id = o.order_id"""
+
+FACT_ORDERS_SQL = f"""WITH {CUSTOMER_HISTORY_SQL},
+cur AS (SELECT customer_id, customer_sk FROM dim WHERE is_current = 'Y'),
+counts AS (SELECT order_id, count(*) AS n FROM order_lines GROUP BY order_id)
+SELECT {_sk_sql('o.order_id')} AS order_sk, o.order_id, c.customer_sk, o.order_date, o.order_status,
+       o.total_amount, coalesce(n.n, 0) AS total_items, o.shipping_city, o.shipping_state, o.created_at
+FROM order_headers o
+LEFT JOIN cur c ON c.customer_id = o.customer_id
+LEFT JOIN counts n ON n.order_id = o.order_id"""
+
+FACT_ORDER_ITEMS_SQL = f"""WITH {PRODUCT_HISTORY_SQL},
+cur AS (SELECT product_id, product_sk FROM dim WHERE is_current = 'Y'),
+known AS (SELECT DISTINCT order_id FROM order_headers)
+SELECT {_sk_sql('l.order_item_id')} AS order_item_sk,
+       CASE WHEN k.order_id IS NOT NULL THEN {_sk_sql('l.order_id')} END AS order_sk,
+       p.product_sk, l.order_id, l.product_id, l.quantity, l.unit_price, l.line_total, l.discount, l.created_at
+FROM order_lines l
+LEFT JOIN known k ON k.order_id = l.order_id
+LEFT JOIN cur p ON p.product_id = l.product_id"""
+
+
+def _check_sql(model: str, kind: str, column: str, source: str, parent: str | None = None,
+               field: str | None = None) -> str:
+    if kind == "unique":
+        count = f"(SELECT count(*) FROM (SELECT {column} FROM {source} WHERE {column} IS NOT NULL " \
+                f"GROUP BY {column} HAVING count(*) > 1))"
+    elif kind == "not_null":
+        count = f"(SELECT count(*) FROM {source} WHERE {column} IS NULL)"
+    elif kind == "accepted_values":
+        count = f"(SELECT count(*) FROM {source} WHERE {column} IS NOT NULL AND {column} NOT IN ('Y', 'N'))"
+    else:
+        count = (f"(SELECT count(*) FROM {source} c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+                 f"(SELECT 1 FROM {parent} p WHERE p.{field} = c.{column}))")
+    return (f"SELECT '{model}' AS model, '{kind}' AS check_name, '{column}' AS column_name, "
+            f"CAST({count} AS BIGINT) AS failures")
+
+
+def _mart_quality_sql() -> str:
+    cust = CUSTOMER_HISTORY_SQL
+    prod = PRODUCT_HISTORY_SQL.replace("daily AS", "p_daily AS").replace("FROM daily", "FROM p_daily") \
+        .replace("flagged AS", "p_flagged AS").replace("FROM flagged", "FROM p_flagged") \
+        .replace("opened AS", "p_opened AS").replace("FROM opened", "FROM p_opened") \
+        .replace("dim AS", "dim_products AS")
+    ctes = f"""WITH {cust}, {prod},
+dim_customers AS (SELECT * FROM dim),
+counts AS (SELECT order_id, count(*) AS n FROM order_lines GROUP BY order_id),
+fact_orders AS (
+  SELECT {_sk_sql('o.order_id')} AS order_sk, o.order_id, c.customer_sk
+  FROM order_headers o LEFT JOIN (SELECT customer_id, customer_sk FROM dim WHERE is_current = 'Y') c
+       ON c.customer_id = o.customer_id),
+fact_order_items AS (
+  SELECT {_sk_sql('l.order_item_id')} AS order_item_sk,
+         CASE WHEN k.order_id IS NOT NULL THEN {_sk_sql('l.order_id')} END AS order_sk, p.product_sk
+  FROM order_lines l
+  LEFT JOIN (SELECT DISTINCT order_id FROM order_headers) k ON k.order_id = l.order_id
+  LEFT JOIN (SELECT product_id, product_sk FROM dim_products WHERE is_current = 'Y') p
+       ON p.product_id = l.product_id)"""
+    parts = [
+        _check_sql(ch.model, ch.kind, ch.column, ch.model, ch.parent, ch.parent_field) for ch in Q.MART_CHECKS
+    ]
+    union = "\nUNION ALL ".join(parts)
+    return f"""{ctes}
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({union})"""
+
+
+MART_QUALITY_REPORT_SQL = _mart_quality_sql()
