@@ -79,9 +79,11 @@ def foreign_key_edges(manifest: DataFrame) -> DataFrame:
     the first source (source name, table) names a source node. Tests whose
     target does not resolve are dropped.
     """
+    has_refs = F.size(F.coalesce(F.col("refs"), F.array())) > 0
     tests = manifest.filter(F.col("test_name") == "relationships").select(
         "project", "attached_node", "column_name", "test_field",
-        F.when(F.size(F.coalesce(F.col("refs"), F.array())) > 0, _first_ref_name(F.col("refs"))).alias("ref_name"),
+        has_refs.alias("has_refs"),
+        F.when(has_refs, _first_ref_name(F.col("refs"))).alias("ref_name"),
         F.get(F.get(F.col("sources"), 0), 0).alias("src_name"),
         F.get(F.get(F.col("sources"), 0), 1).alias("src_table"),
     )
@@ -95,14 +97,12 @@ def foreign_key_edges(manifest: DataFrame) -> DataFrame:
         .groupBy("project", F.col("source_name").alias("src_name"), F.col("name").alias("src_table"))
         .agg(F.min("unique_id").alias("source_target"))
     )
-    with_model = tests.join(models, ["project", "ref_name"], "left")
-    resolved = with_model.join(sources, ["project", "src_name", "src_table"], "left").select(
-        "*",
-        F.when(F.col("ref_name").isNotNull(), F.col("model_target"))
-        .when(F.col("ref_name").isNull(), F.col("source_target")).alias("target"),
+    resolved = (
+        tests.join(models, ["project", "ref_name"], "left")
+        .join(sources, ["project", "src_name", "src_table"], "left")
+        .withColumn("target", F.when(F.col("has_refs"), F.col("model_target")).otherwise(F.col("source_target")))
     )
-    has_refs = F.col("ref_name").isNotNull()
-    return resolved.filter(F.col("target").isNotNull() & (has_refs | F.col("src_name").isNotNull())).select(
+    return resolved.filter(F.col("target").isNotNull()).select(
         "project", F.lit("foreign_key").alias("kind"),
         F.col("attached_node").alias("from_id"), F.col("column_name").alias("from_column"),
         F.col("target").alias("to_id"), F.col("test_field").alias("to_column"),
