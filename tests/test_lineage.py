@@ -91,7 +91,8 @@ def test_staged_edges_cross_product_and_trigger_lookups(spark):
     assert weights[("T2", "l1")] == 2 and weights[("E", "M2")] == 1
     flat = SH.flatten_sheet(sheet)
     assert flat.filter((F.col("row_no") == 1)).count() == 6
-    assert flat.filter(F.col("row_no") == 3).count() == 0
+    # Filling comes before dropping empty rows, so a spacer row under a filled entity survives.
+    assert flat.filter(F.col("row_no") == 3).count() == 1
 
 
 def test_flows_skip_missing_levels_and_nulls(spark):
