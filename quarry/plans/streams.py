@@ -80,3 +80,21 @@ def customer_dimension_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     """The customer dimension's current rows computed in one batch pass (what the stream converges to)."""
     use_utc(spark)
     return S.customer_snapshot(read_table(spark, data_dir, "customer_feed")).select(*S.DIMENSION_STREAM_COLUMNS)
+
+
+# Reference SQL (DuckDB): what the customer dimension stream converges to, over the ``customer_feed`` view.
+_TRACKED = ["first_name", "last_name", "email", "phone", "address", "city", "state", "zip_code", "status"]
+CUSTOMER_DIMENSION_STREAM_SQL = f"""
+WITH rows_ AS (SELECT DISTINCT customer_id, updated_at, {", ".join(_TRACKED)}, created_at
+               FROM customer_feed WHERE updated_at IS NOT NULL),
+f_ AS (SELECT *, row_number() OVER w AS k, {", ".join(f"lag({c}) OVER w AS p_{c}" for c in _TRACKED)}
+       FROM rows_
+       WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at, {", ".join(f"{c} ASC NULLS FIRST" for c in _TRACKED)})),
+per_ AS (SELECT customer_id, count(*) AS versions, max(updated_at) AS last_start FROM f_
+         WHERE k = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM p_{c}" for c in _TRACKED)} GROUP BY customer_id),
+latest_ AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC,
+                                   {", ".join(f"{c} DESC NULLS LAST" for c in _TRACKED)}) AS rn FROM rows_) WHERE rn = 1)
+SELECT l.customer_id, {", ".join(f"l.{c}" for c in _TRACKED)},
+       CAST(timezone('UTC', p.last_start) AS DATE) AS effective_date, p.versions
+FROM latest_ l JOIN per_ p ON p.customer_id = l.customer_id"""
+CUSTOMER_DIMENSION_SNAPSHOT_SQL = CUSTOMER_DIMENSION_STREAM_SQL
