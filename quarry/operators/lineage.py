@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 EDGE_COLUMNS = ["project", "kind", "from_id", "from_column", "to_id", "to_column"]
 LINEAGE_PARENT_TYPES = ("model", "snapshot", "seed")
 GRAPH_NODE_TYPES = ("model", "seed", "snapshot", "source")
@@ -25,8 +27,8 @@ class GraphLoopLimit(RuntimeError):
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a loop state in the checkpoint folder so plans stay small across rounds."""
-    return df.checkpoint(eager=True)
+    """Write a loop state to the shared checkpoint folder so plans stay small across rounds."""
+    return materialize(df, "graph_round")
 
 
 def catalog_entities(catalog: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from quarry.functions.columns import (
     node_name,
 )
 from quarry.operators.ordered import carry_last
+from quarry.session import materialize
 from quarry.sources.schemas import RUN_RECORDS
 
 S = T.StringType()
@@ -51,8 +52,10 @@ RUN_LEVEL_TYPES = ("EXECUTION_STATUS", "EXECUTION_DURATION")
 # Node start, node finished, test result and end-of-run event codes.
 CODE_NODE_START, CODE_NODE_END, CODE_TEST_RESULT, CODE_RUN_END = "Q011", "Q012", "Q007", "Z038"
 
-# Rows of one (invocation, node) are split into hour buckets for start matching.
+# Rows of one (invocation, node) are split into hour buckets for start matching
+# once the largest such group holds more rows than one task should sort.
 START_MATCH_BUCKET_SECONDS = 3600
+HOT_GROUP_ROWS = 2_000_000
 
 
 def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
@@ -64,7 +67,10 @@ def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
     ``description``, ``stat_line``, ``level``, and the raw ``message`` of
     container-start lines (``exc`` too if asked).
     """
-    parsed = raw.select(
+    # Re-sent copies are identical lines, so one copy per seq is kept before
+    # parsing; parsing then runs on the shuffled partitions, in parallel even
+    # when the export arrives as a single file.
+    parsed = raw.select("seq", "ts", "message").dropDuplicates(["seq"]).select(
         "seq", "ts", "message",
         F.from_json("message", MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
     ).filter(F.col("j").isNotNull() & F.col("j._corrupt").isNull())
@@ -91,7 +97,7 @@ def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
     ]
     if keep_exc:
         cols.append(data["exc"].alias("exc"))
-    return parsed.select(*cols).dropDuplicates(["seq"])
+    return parsed.select(*cols)
 
 
 def parse_events(raw: DataFrame) -> DataFrame:
@@ -110,14 +116,20 @@ def _record(**cols: Column) -> list[Column]:
     return out
 
 
+def _largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the largest group of ``keys`` (one partial-aggregated count per group)."""
+    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return row["m"] or 0
+
+
 def _node_records(events: DataFrame, bucket_seconds: int | None) -> DataFrame:
     """MODEL_START, MODEL_END and STATUS records of node start, finish and test lines."""
     has_uid = F.coalesce(F.col("unique_id"), F.lit("")) != ""
     nodes = events.filter(has_uid & F.col("code").isin(CODE_NODE_START, CODE_NODE_END, CODE_TEST_RESULT))
     nodes = nodes.withColumn("start_mark", F.when(F.col("code") == CODE_NODE_START, F.col("event_time")))
-    bucket = (
-        F.floor(F.unix_seconds(F.col("event_time")) / bucket_seconds) if bucket_seconds else None
-    )
+    bucket = None
+    if bucket_seconds and _largest_group(nodes, ["invocation_id", "unique_id"]) > HOT_GROUP_ROWS:
+        bucket = F.floor(F.unix_seconds(F.col("event_time")) / bucket_seconds)
     # The latest start of the same (invocation, node) at or before each line.
     nodes = carry_last(nodes, ["invocation_id", "unique_id"], ["event_time", "seq"], "start_mark",
                        "matched_start", bucket=bucket)
@@ -211,7 +223,8 @@ def _run_level_records(events: DataFrame) -> DataFrame:
     return config.unionByName(run_status).unionByName(run_duration)
 
 
-def run_records(raw: DataFrame, bucket_seconds: int | None = START_MATCH_BUCKET_SECONDS) -> DataFrame:
+def run_records(raw: DataFrame, bucket_seconds: int | None = START_MATCH_BUCKET_SECONDS,
+                reuse: bool = True) -> DataFrame:
     """All run records of a raw log, in the 15-column run-record shape.
 
     Container starts give ``RUN_CONFIG``; node starts ``MODEL_START``; node
@@ -219,9 +232,13 @@ def run_records(raw: DataFrame, bucket_seconds: int | None = START_MATCH_BUCKET_
     start is the latest start of the same node in the same invocation at or
     before it (else its own time); end-of-run lines ``EXECUTION_STATUS``; and
     invocations that ended get ``EXECUTION_DURATION`` from their first to their
-    last event.
+    last event. With ``reuse`` the parsed lines are written once to the
+    checkpoint folder, so the several branches of this plan, and analyses
+    built on the records, do not parse the log again.
     """
     events = parse_events(raw)
+    if reuse:
+        events = materialize(events, "log_events_parsed")
     return _node_records(events, bucket_seconds).unionByName(_run_level_records(events))
 
 

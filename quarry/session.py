@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -58,3 +59,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str = "stage"):
+    """Compute ``df`` once into Parquet in a new folder of the shared checkpoint folder and read it back.
+
+    This cuts the plan's lineage (later stages and retries start from the
+    written files, which survive the loss of any executor) and lets several
+    branches of a plan reuse one result instead of recomputing it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
