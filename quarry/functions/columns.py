@@ -27,14 +27,24 @@ def first_non_empty(*cols: ColumnOrName) -> Column:
     return F.coalesce(*[blank_to_null(c) for c in cols])
 
 
-def surrogate_key(*cols: ColumnOrName) -> Column:
-    """A 60-bit ``bigint`` key from the natural key: the first 15 hex digits of an MD5.
-
-    The parts are joined as text with ``|`` (NULL as an empty part). The value is
-    reproducible in any engine with MD5, always non-negative and never NULL.
+def surrogate_key(*cols: ColumnOrName, method: str = "md5") -> Column:
+    """A ``bigint`` key from the natural key.
+
+    ``md5`` (default): the first 15 hex digits of an MD5 of the parts joined as
+    text with ``|`` (NULL as an empty part); 60 bits, non-negative, never NULL
+    and reproducible in any engine with MD5. ``xxhash64``: Spark's 64-bit hash
+    of the same text. ``murmur3``: Spark's 32-bit ``hash`` made non-negative,
+    widened to ``bigint`` before ``abs`` so the minimum value cannot overflow;
+    it collides far more often and suits only small dimensions.
     """
     text = F.concat_ws("|", *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+    if method == "md5":
+        return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+    if method == "xxhash64":
+        return F.xxhash64(text)
+    if method == "murmur3":
+        return F.abs(F.hash(text).cast("bigint"))
+    raise ValueError(f"unknown key method {method!r}")
 
 
 def node_name(unique_id: ColumnOrName) -> Column:

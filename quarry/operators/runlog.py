@@ -242,6 +242,45 @@ def run_records(raw: DataFrame, bucket_seconds: int | None = START_MATCH_BUCKET_
     return _node_records(events, bucket_seconds).unionByName(_run_level_records(events))
 
 
+def node_starts(records: DataFrame) -> DataFrame:
+    """MODEL_START records: node start lines with a node id."""
+    return records.filter(F.col("record_type") == "MODEL_START")
+
+
+def node_ends(records: DataFrame) -> DataFrame:
+    """MODEL_END and STATUS records of finished model, seed and snapshot nodes."""
+    return records.filter(F.col("record_type").isin("MODEL_END", "STATUS") & ~F.col("resource_type").eqNullSafe("test"))
+
+
+def test_results(records: DataFrame) -> DataFrame:
+    """MODEL_END and STATUS records of test results."""
+    return records.filter(F.col("record_type").isin("MODEL_END", "STATUS") & (F.col("resource_type") == "test"))
+
+
+def run_status(records: DataFrame) -> DataFrame:
+    """EXECUTION_STATUS records: one per end-of-run line."""
+    return records.filter(F.col("record_type") == "EXECUTION_STATUS")
+
+
+def run_duration(records: DataFrame) -> DataFrame:
+    """EXECUTION_DURATION records: first to last event of each invocation that ended."""
+    return records.filter(F.col("record_type") == "EXECUTION_DURATION")
+
+
+def coerce_records(df: DataFrame) -> DataFrame:
+    """Type run records read back as text: three timestamps (naive text is UTC) and the duration.
+
+    Values that do not parse become NULL instead of failing the job.
+    """
+    out = df
+    for c in ("timestamp", "start_time", "end_time"):
+        if c in out.columns:
+            out = out.withColumn(c, F.col(c).cast("string").try_cast("timestamp"))
+    if "duration" in out.columns:
+        out = out.withColumn("duration", F.col("duration").cast("string").try_cast("double"))
+    return out
+
+
 def model_records(records: DataFrame, include_tests: bool = False, tests_only: bool = False) -> DataFrame:
     """Node-level records (start, end, status) that name a model.
 

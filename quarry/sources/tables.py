@@ -62,3 +62,25 @@ def publish_model(df: DataFrame, name: str) -> DataFrame:
     """Expose a model under ``name`` so later SQL can read it, as a temporary view."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def read_log_events(spark: SparkSession, data_dir: str, start=None, end=None,
+                    codes: tuple[str, ...] | None = ("Q011", "Q012", "Q007", "Z038")) -> DataFrame:
+    """Exported run-log lines with envelope time in [start, end], keeping chosen event codes.
+
+    The time bounds reach the Parquet reader as pushed filters. Codes are
+    matched on the parsed ``info.code`` (not anywhere in the text), and
+    container-start lines are always kept. ``codes=None`` keeps every line.
+    """
+    from pyspark.sql import functions as F
+
+    lines = read_table(spark, data_dir, "log_events")
+    if start is not None:
+        lines = lines.filter(F.col("ts") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        lines = lines.filter(F.col("ts") <= F.lit(end).cast("timestamp"))
+    if codes is None:
+        return lines
+    code = F.get_json_object("message", "$.info.code")
+    event = F.get_json_object("message", "$.event")
+    return lines.filter(F.coalesce(code.isin(*codes), F.lit(False)) | F.coalesce(event == "container_start", F.lit(False)))

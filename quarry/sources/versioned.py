@@ -51,14 +51,16 @@ def latest_commit(spark: SparkSession, root: str):
     return commits.orderBy(F.col("version").desc()).first()
 
 
-def read_version(spark: SparkSession, root: str, schema: T.StructType, version: int | None = None) -> DataFrame | None:
+def read_version(spark: SparkSession, root: str, schema: T.StructType | None, version: int | None = None
+                 ) -> DataFrame | None:
     """The published table (the newest version unless one is named), or None."""
     if version is None:
         last = latest_commit(spark, root)
         if last is None:
             return None
         version = last["version"]
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_path(root, version))
 
 
 def write_version(df: DataFrame, root: str, applied_through=None, partition_by: list[str] | None = None,

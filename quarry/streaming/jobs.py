@@ -198,3 +198,37 @@ def customer_dimension_stream(spark: SparkSession, source: DataFrame, root: str)
 
     _run(source, f"{root}/_checkpoint", handle)
     return dim_store.latest_by(spark, ["customer_id"]).select(*DIMENSION_STREAM_COLUMNS)
+
+
+def stream_scd2(spark: SparkSession, source: DataFrame, root: str, spec: scd.DimensionSpec) -> DataFrame:
+    """Apply each arriving batch of feed rows to a versioned type-2 dimension.
+
+    Every micro-batch applies its daily batches after the dimension's last
+    applied date (rows for dates already applied are late and change nothing),
+    writes the whole new dimension as a new version and publishes it with the
+    batch id. A batch id already published is skipped, so a rerun after a
+    failure changes nothing.
+    """
+    from quarry.sources import versioned
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        commits = versioned.read_commits(spark, root)
+        if commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return
+        last = versioned.latest_commit(spark, root)
+        current = None
+        if last is not None:
+            current = versioned.read_version(spark, root, None, last["version"]).select(*spec.columns)
+        if current is None:
+            new_dim = scd.build_history(batch, spec)
+        else:
+            new_dim = scd.apply_batches(current, batch, spec, after=last["applied_through"])
+        through = batch.agg(F.max(F.to_date(spec.updated_col)).alias("d")).first()["d"]
+        if last is not None and last["applied_through"] is not None:
+            through = max(d for d in (through, last["applied_through"]) if d is not None)
+        versioned.write_version(new_dim.select(*spec.columns), root, applied_through=through,
+                                partition_by=["is_current"], batch_id=batch_id)
+
+    _run(source, f"{root}/_checkpoint", handle)
+    last = versioned.latest_commit(spark, root)
+    return versioned.read_version(spark, root, None, last["version"]).select(*spec.columns)

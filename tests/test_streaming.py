@@ -84,3 +84,24 @@ def test_dimension_snapshot_matches_sql(spark, duck, data_dir):
     from conftest import assert_same
 
     assert_same(S.customer_dimension_snapshot(spark, data_dir), duck, S.CUSTOMER_DIMENSION_SNAPSHOT_SQL)
+
+
+def test_stream_scd2_matches_day_by_day_refresh(spark, data_dir, workdir):
+    from quarry.operators import scd
+    from quarry.streaming import jobs as SJ
+
+    feed = spark.read.parquet(f"{data_dir}/customer_feed.parquet")
+    out = f"{workdir}/feed_by_month"
+    # Files arrive month by month, in date order.
+    feed.filter("updated_at IS NOT NULL").withColumn("m", F.date_format("updated_at", "yyyy-MM")) \
+        .repartition("m").write.partitionBy("m").parquet(out)
+    landing = f"{workdir}/landing"
+    root = f"{workdir}/scd"
+    os.makedirs(landing, exist_ok=True)
+    for month_dir in sorted(glob.glob(f"{out}/m=*")):
+        for f in glob.glob(f"{month_dir}/part-*.parquet"):
+            shutil.copy(f, f"{landing}/part-{os.path.basename(month_dir)}-{os.path.basename(f)[5:]}")
+        source = spark.readStream.schema(feed.schema).option("pathGlobFilter", "part-*.parquet").parquet(landing)
+        dim = SJ.stream_scd2(spark, source, root, scd.CUSTOMER_DIMENSION)
+    expected = scd.build_history(feed, scd.CUSTOMER_DIMENSION)
+    assert rows_of_spark(dim) == rows_of_spark(expected)
