@@ -60,25 +60,38 @@ def _run(stream: DataFrame, checkpoint: str, handler, trigger_available_now: boo
     return query
 
 
+SEQ_RANGE = 1 << 20
+
+
 def dedupe_log_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Keep each delivered log line once across all micro-batches; returns the stored lines.
 
     A batch keeps one copy per ``seq`` and only lines whose ``seq`` no earlier
     committed batch stored.
     """
-    store = BatchStore(f"{root}/lines", LOG_EVENTS)
+    schema = T.StructType([*LOG_EVENTS.fields, T.StructField("seq_range", T.LongType())])
+    store = BatchStore(f"{root}/lines", schema, bucket="seq_range")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["seq"])
-        seen = store.read(spark, before=batch_id).select("seq")
-        store.write(fresh.join(seen, "seq", "left_anti"), batch_id)
+        # Sequence numbers grow with delivery, so a batch touches few ranges and
+        # only those ranges of earlier batches are read.
+        fresh = batch.dropDuplicates(["seq"]).withColumn("seq_range", F.floor(F.col("seq") / SEQ_RANGE))
+        seen = store.read(spark, before=batch_id).select("seq_range", "seq")
+        store.write(fresh.join(seen, ["seq_range", "seq"], "left_anti"), batch_id)
         store.commit(spark, batch_id)
 
     _run(source, f"{root}/_checkpoint", handle)
     return store.read(spark).select(*LOG_EVENTS.fieldNames())
 
 
-_LINE_SCHEMA = T.StructType([*LOG_EVENTS.fields, T.StructField("invocation_id", T.StringType())])
+_LINE_SCHEMA = T.StructType([*LOG_EVENTS.fields, T.StructField("invocation_id", T.StringType()),
+                             T.StructField("inv_bucket", T.IntegerType())])
+# Stored lines are partitioned into this many buckets of the invocation id.
+STATE_BUCKETS = 256
+
+
+def _bucket(col: str, buckets: int = STATE_BUCKETS):
+    return F.pmod(F.xxhash64(F.coalesce(F.col(col), F.lit(""))), F.lit(buckets)).cast("int")
 
 
 def node_status_stream(spark: SparkSession, source: DataFrame, root: str, now, stale_minutes: int = 30) -> DataFrame:
@@ -88,16 +101,21 @@ def node_status_stream(spark: SparkSession, source: DataFrame, root: str, now, s
     node runs of the invocations it touched from all of their stored lines.
     The current table holds, per invocation, the newest recomputation.
     """
-    lines = BatchStore(f"{root}/lines", _LINE_SCHEMA)
+    lines = BatchStore(f"{root}/lines", _LINE_SCHEMA, bucket="inv_bucket")
     status = BatchStore(f"{root}/status", NODE_RUNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.dropDuplicates(["seq"]).withColumn(
-            "invocation_id", F.get_json_object("message", "$.info.invocation_id"))
-        seen = lines.read(spark, before=batch_id).select("seq")
-        lines.write(tagged.join(seen, "seq", "left_anti"), batch_id)
-        touched = tagged.filter(F.col("invocation_id").isNotNull()).select("invocation_id").distinct()
-        history = lines.read(spark, include=batch_id).join(touched, "invocation_id", "left_semi")
+        # Copies of a line are identical, so they share an invocation and a bucket:
+        # only the touched buckets of earlier batches are read.
+        tagged = (
+            batch.dropDuplicates(["seq"])
+            .withColumn("invocation_id", F.get_json_object("message", "$.info.invocation_id"))
+            .withColumn("inv_bucket", _bucket("invocation_id"))
+        )
+        seen = lines.read(spark, before=batch_id).select("inv_bucket", "seq")
+        lines.write(tagged.join(seen, ["inv_bucket", "seq"], "left_anti"), batch_id)
+        touched = tagged.filter(F.col("invocation_id").isNotNull()).select("inv_bucket", "invocation_id").distinct()
+        history = lines.read(spark, include=batch_id).join(touched, ["inv_bucket", "invocation_id"], "left_semi")
         nodes = R.classify_nodes(R.run_records(history.select(*LOG_EVENTS.fieldNames())), now, stale_minutes)
         status.write(nodes, batch_id)
         lines.commit(spark, batch_id)
@@ -184,14 +202,15 @@ def customer_dimension_stream(spark: SparkSession, source: DataFrame, root: str)
     their stored rows, and writes those dimension rows as the batch's version
     before committing it.
     """
-    feed_schema = TABLES["customer_feed"]
-    rows_store = BatchStore(f"{root}/feed", feed_schema)
+    feed_schema = T.StructType([*TABLES["customer_feed"].fields, T.StructField("key_bucket", T.IntegerType())])
+    rows_store = BatchStore(f"{root}/feed", feed_schema, bucket="key_bucket")
     dim_store = BatchStore(f"{root}/dimension", _DIM_STREAM_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows_store.write(batch, batch_id)
-        touched = batch.filter(F.col("updated_at").isNotNull()).select("customer_id").distinct()
-        history = rows_store.read(spark, include=batch_id).join(touched, "customer_id", "left_semi")
+        keyed = batch.withColumn("key_bucket", _bucket("customer_id"))
+        rows_store.write(keyed, batch_id)
+        touched = keyed.filter(F.col("updated_at").isNotNull()).select("key_bucket", "customer_id").distinct()
+        history = rows_store.read(spark, include=batch_id).join(touched, ["key_bucket", "customer_id"], "left_semi")
         dim_store.write(customer_snapshot(history), batch_id)
         rows_store.commit(spark, batch_id)
         dim_store.commit(spark, batch_id)

@@ -22,9 +22,15 @@ COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 class BatchStore:
     """Per-batch output folders under ``root`` plus a commit log."""
 
-    def __init__(self, root: str, schema: T.StructType):
+    def __init__(self, root: str, schema: T.StructType, bucket: str | None = None):
+        """``bucket`` names an integer column of ``schema`` to partition each batch by.
+
+        Joining later batches on that column lets Spark's dynamic partition
+        pruning read only the buckets a batch touches instead of all history.
+        """
         self.root = root.rstrip("/")
         self.schema = schema
+        self.bucket = bucket
 
     @property
     def data_path(self) -> str:
@@ -36,8 +42,10 @@ class BatchStore:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows, replacing whatever an earlier attempt of this batch left."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.data_path}/batch_id={batch_id}")
+        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if self.bucket:
+            writer = writer.partitionBy(self.bucket)
+        writer.parquet(f"{self.data_path}/batch_id={batch_id}")
 
     def commit(self, spark: SparkSession, batch_id: int) -> None:
         spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -51,7 +59,10 @@ class BatchStore:
 
     def read(self, spark: SparkSession, before: int | None = None, include: int | None = None) -> DataFrame:
         """Rows of committed batches (those before ``before`` if given), plus batch ``include``."""
-        full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        fields = [f for f in self.schema.fields if f.name != self.bucket]
+        if self.bucket:
+            fields.append(self.schema[self.bucket])
+        full = T.StructType([*fields, T.StructField("batch_id", T.LongType())])
         try:
             rows = spark.read.schema(full).option("basePath", self.data_path).parquet(self.data_path)
         except AnalysisException:
