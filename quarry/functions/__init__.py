@@ -2,6 +2,7 @@
 
 from quarry.functions.columns import (
     blank_to_null,
+    dotted_name,
     duration_seconds,
     entity_label,
     environment,
@@ -21,6 +22,7 @@ from quarry.functions.columns import (
 
 __all__ = [
     "blank_to_null",
+    "dotted_name",
     "duration_seconds",
     "entity_label",
     "environment",

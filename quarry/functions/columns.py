@@ -188,6 +188,11 @@ def format_duration(seconds: ColumnOrName) -> Column:
     return F.format_string("%.0fs (%.1fm)", s, s / 60)
 
 
+def dotted_name(*parts: ColumnOrName) -> Column:
+    """Parts joined with '.', skipping missing and empty parts (such as database.schema.name)."""
+    return F.concat_ws(".", *[blank_to_null(p) for p in parts])
+
+
 def entity_label(name: ColumnOrName, unique_id: ColumnOrName, schema: ColumnOrName) -> Column:
     """A short node label: its name (else the id's last segment) and its schema on a new line."""
     label = F.coalesce(blank_to_null(name), node_name(unique_id))

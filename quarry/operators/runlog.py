@@ -55,7 +55,6 @@ CODE_NODE_START, CODE_NODE_END, CODE_TEST_RESULT, CODE_RUN_END = "Q011", "Q012",
 # Rows of one (invocation, node) are split into hour buckets for start matching
 # once the largest such group holds more rows than one task should sort.
 START_MATCH_BUCKET_SECONDS = 3600
-HOT_GROUP_ROWS = 2_000_000
 
 
 def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
@@ -116,20 +115,12 @@ def _record(**cols: Column) -> list[Column]:
     return out
 
 
-def _largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the largest group of ``keys`` (one partial-aggregated count per group)."""
-    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return row["m"] or 0
-
-
 def _node_records(events: DataFrame, bucket_seconds: int | None) -> DataFrame:
     """MODEL_START, MODEL_END and STATUS records of node start, finish and test lines."""
     has_uid = F.coalesce(F.col("unique_id"), F.lit("")) != ""
     nodes = events.filter(has_uid & F.col("code").isin(CODE_NODE_START, CODE_NODE_END, CODE_TEST_RESULT))
     nodes = nodes.withColumn("start_mark", F.when(F.col("code") == CODE_NODE_START, F.col("event_time")))
-    bucket = None
-    if bucket_seconds and _largest_group(nodes, ["invocation_id", "unique_id"]) > HOT_GROUP_ROWS:
-        bucket = F.floor(F.unix_seconds(F.col("event_time")) / bucket_seconds)
+    bucket = F.floor(F.unix_seconds(F.col("event_time")) / bucket_seconds) if bucket_seconds else None
     # The latest start of the same (invocation, node) at or before each line.
     nodes = carry_last(nodes, ["invocation_id", "unique_id"], ["event_time", "seq"], "start_mark",
                        "matched_start", bucket=bucket)
@@ -468,13 +459,9 @@ def retain_recent(records: DataFrame, now, oldest_minutes: int = 30, keep_minute
     computed with a global aggregate.
     """
     now_ts = F.lit(now).cast("timestamp")
-    oldest = records.agg(F.min("start_time").alias("oldest")).first()["oldest"]
-    if oldest is None:
-        return records
-    from datetime import timedelta
-
-    now_py = records.sparkSession.range(1).select(now_ts.alias("n")).first()["n"]
-    if oldest < now_py - timedelta(minutes=oldest_minutes):
+    limit = now_ts - F.make_dt_interval(mins=F.lit(oldest_minutes))
+    row = records.agg(F.min("start_time").alias("oldest")).select((F.col("oldest") < limit).alias("old")).first()
+    if row["old"]:
         cutoff = now_ts - F.make_dt_interval(mins=F.lit(keep_minutes))
         return records.filter(F.col("start_time").isNull() | (F.col("start_time") >= cutoff))
     return records

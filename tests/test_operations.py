@@ -103,13 +103,35 @@ def test_nearest_match_equals_brute_force(spark):
     right += [("f", base, 1.0)]
     ldf = spark.createDataFrame(left + [("g", base, 9.0)], "entity string, timestamp timestamp, average double")
     rdf = spark.createDataFrame(right, "entity string, timestamp timestamp, average double")
-    got = {(r["entity"], r["timestamp"], r["average"]): r["needed"]
-           for r in asof_nearest(ldf, rdf, ["entity"], "timestamp", "average", "needed", bucket_seconds=600).collect()}
-    for ent, t, v in left:
-        cands = [(abs((rt - t).total_seconds()), rt, rv) for e, rt, rv in right if e == ent]
-        best = min(cands, key=lambda c: (c[0], c[1]))
-        assert got[(ent, t, v)] == best[2]
-    assert got[("g", base, 9.0)] is None
+    for hot_rows in (None, 0):
+        # hot_rows=0 forces the bucketed path that very large keys take.
+        matched = asof_nearest(ldf, rdf, ["entity"], "timestamp", "average", "needed", bucket_seconds=600,
+                               hot_rows=hot_rows)
+        got = {(r["entity"], r["timestamp"], r["average"]): r["needed"] for r in matched.collect()}
+        for ent, t, v in left:
+            cands = [(abs((rt - t).total_seconds()), rt, rv) for e, rt, rv in right if e == ent]
+            best = min(cands, key=lambda c: (c[0], c[1]))
+            assert got[(ent, t, v)] == best[2]
+        assert got[("g", base, 9.0)] is None
+
+
+def test_bucketed_carry_equals_single_window(spark):
+    from quarry.operators.ordered import carry_last
+
+    rnd = random.Random(5)
+    rows = [(k, i, rnd.choice([None, None, float(i)])) for k in ("a", "b") for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, pos int, v double")
+    plain = carry_last(df, ["k"], ["pos"], "v", "out", bucket=None)
+    split = carry_last(df, ["k"], ["pos"], "v", "out", bucket=F.floor(F.col("pos") / 17), hot_rows=0)
+    back = carry_last(df, ["k"], ["pos"], "v", "out", bucket=F.floor(F.col("pos") / 17), hot_rows=0,
+                      descending=True)
+    back_plain = carry_last(df, ["k"], ["pos"], "v", "out", descending=True)
+
+    def key(d):
+        return sorted((r["k"], r["pos"], r["out"]) for r in d.collect())
+
+    assert key(plain) == key(split)
+    assert key(back) == key(back_plain)
 
 
 def test_provisioning_boundaries(spark):
