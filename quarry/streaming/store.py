@@ -42,7 +42,11 @@ class BatchStore:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows, replacing whatever an earlier attempt of this batch left."""
-        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        rows = df.select(*self.schema.fieldNames())
+        if self.bucket:
+            # One file per bucket instead of one per task and bucket.
+            rows = rows.repartition(self.bucket)
+        writer = rows.write.mode("overwrite")
         if self.bucket:
             writer = writer.partitionBy(self.bucket)
         writer.parquet(f"{self.data_path}/batch_id={batch_id}")
