@@ -282,3 +282,41 @@ names_ AS (SELECT src_stage AS stage, src AS name FROM weighted_ UNION ALL SELEC
 stages_ AS (SELECT * FROM (VALUES ('entity'), ('model'), ('trigger'), ('dependency'), ('lookup')) t(stage))
 SELECT s.stage, count(DISTINCT n.name) AS nodes, (SELECT coalesce(sum(weight), 0) FROM weighted_) AS edges_total
 FROM stages_ s LEFT JOIN names_ n ON n.stage = s.stage GROUP BY s.stage"""
+
+
+def _flat_tokens_sql(col: str) -> str:
+    """A cell's tokens for flattening, or a single NULL for a blank, 'N/A' or token-less cell."""
+    text = _TRIM.format(x=col)
+    pieces = f"list_filter(list_transform(string_split({text}, ','), lambda t: {_TRIM.format(x='t')}), lambda t: t <> '')"
+    return (f"CASE WHEN {col} IS NULL OR {text} = '' OR upper({text}) = 'N/A' OR len({pieces}) = 0 "
+            f"THEN [NULL::VARCHAR] ELSE {pieces} END")
+
+
+def _clean_sql(col: str) -> str:
+    t = _TRIM.format(x=col)
+    return f"CASE WHEN {t} IN ('', 'N/A', 'n/a') THEN NULL ELSE {t} END"
+
+
+_SHEET_DATA = ["entity", "model", "trigger_name", "trigger_lookback", "dependency_list", "dependency_lookback",
+               "lookup_list", "reference_lookup", "status"]
+SHEET_FLATTEN_CTE = f"""filled_f AS (
+  SELECT file, sheet, row_no,
+         last_value(entity IGNORE NULLS) OVER w AS entity, model, trigger_name, trigger_lookback, dependency_list,
+         dependency_lookback, lookup_list, reference_lookup, last_value(status IGNORE NULLS) OVER w AS status
+  FROM dependency_sheet
+  WINDOW w AS (PARTITION BY file, sheet ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+kept_f AS (SELECT * FROM filled_f WHERE NOT ({" AND ".join(f"{c} IS NULL" for c in _SHEET_DATA)})),
+exploded_f AS (
+  SELECT k.*, d.tok AS dep_tok, d.pos - 1 AS dependency_list_no, l.tok AS lookup_tok, l.pos - 1 AS lookup_list_no
+  FROM kept_f k,
+       unnest({_flat_tokens_sql('k.dependency_list')}) WITH ORDINALITY AS d(tok, pos),
+       unnest({_flat_tokens_sql('k.lookup_list')}) WITH ORDINALITY AS l(tok, pos)),
+flat_ AS (
+  SELECT {_clean_sql('file')} AS file, {_clean_sql('sheet')} AS sheet, row_no,
+         {_clean_sql('entity')} AS entity, {_clean_sql('model')} AS model, {_clean_sql('trigger_name')} AS trigger_name,
+         {_clean_sql('trigger_lookback')} AS trigger_lookback, {_clean_sql('dep_tok')} AS dependency_list,
+         {_clean_sql('dependency_lookback')} AS dependency_lookback, {_clean_sql('lookup_tok')} AS lookup_list,
+         {_clean_sql('reference_lookup')} AS reference_lookup, {_clean_sql('status')} AS status,
+         CAST(dependency_list_no AS INTEGER) AS dependency_list_no, CAST(lookup_list_no AS INTEGER) AS lookup_list_no
+  FROM exploded_f)"""
+SHEET_FLATTEN_EXPORT_SQL = f"WITH {SHEET_FLATTEN_CTE} SELECT * FROM flat_"

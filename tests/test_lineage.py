@@ -29,6 +29,7 @@ ORACLES = [
     ("sql_reference_edges", P.SQL_REFERENCE_EDGES_SQL),
     ("relationship_flow_graph", P.RELATIONSHIP_FLOW_GRAPH_SQL),
     ("stage_node_counts", P.STAGE_NODE_COUNTS_SQL),
+    ("sheet_flatten_export", P.SHEET_FLATTEN_EXPORT_SQL),
 ]
 
 
