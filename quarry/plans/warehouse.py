@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from quarry.operators import quality as Q
 from quarry.operators import scd
 from quarry.operators import warehouse as W
-from quarry.session import scratch_path, use_utc
+from quarry.session import materialize, scratch_path, use_utc
 from quarry.sources import versioned
 from quarry.sources.tables import SOURCE_FEEDS, ensure_table, read_table
 from quarry.sources.schemas import TABLES
@@ -168,11 +168,13 @@ def customer_change_set(spark: SparkSession, data_dir: str, cutoff=None, as_of=N
     return scd.change_set(source, current, spec, as_of).select(*CHANGE_SET_COLUMNS)
 
 
-def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _marts(spark: SparkSession, data_dir: str, reuse_dimensions: bool = False) -> dict[str, DataFrame]:
     orders = _feed(spark, data_dir, "order_headers")
     items = _feed(spark, data_dir, "order_lines")
     dim_c = customer_dimension(spark, data_dir)
     dim_p = product_dimension(spark, data_dir)
+    if reuse_dimensions:
+        dim_c, dim_p = materialize(dim_c, "dim_customers"), materialize(dim_p, "dim_products")
     f_orders = W.fact_orders(orders, items, scd.current_rows(dim_c))
     f_items = W.fact_order_items(items, orders, scd.current_rows(dim_p))
     return {"dim_customers": dim_c, "dim_products": dim_p, "fact_orders": f_orders, "fact_order_items": f_items}
@@ -208,8 +210,13 @@ def payable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 16 declared mart checks with failure counts and pass/fail status."""
-    return Q.quality_report(_marts(spark, data_dir), Q.MART_CHECKS)
+    """The 16 declared mart checks with failure counts and pass/fail status.
+
+    The two dimensions are built once into the checkpoint folder; the checks
+    and the facts read the written tables instead of rebuilding the type-2
+    history once per check.
+    """
+    return Q.quality_report(_marts(spark, data_dir, reuse_dimensions=True), Q.MART_CHECKS)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, report_path: str) -> DataFrame:
