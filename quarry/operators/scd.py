@@ -61,11 +61,6 @@ def version_key(spec: DimensionSpec, effective_date: Column | str = "effective_d
     return surrogate_key(F.col(spec.key), F.date_format(eff, "yyyy-MM-dd"))
 
 
-def _latest_order(spec: DimensionSpec, extra: tuple[str, ...] = ()) -> Column:
-    """Ordering of rows of one key: ``updated_at``, then the tracked values (NULL lowest)."""
-    return F.struct(*[F.col(c) for c in (spec.updated_col, *spec.tracked, *extra)])
-
-
 def latest_rows(df: DataFrame, spec: DimensionSpec, by: list[str] | None = None,
                 order_cols: tuple[str, ...] | None = None) -> DataFrame:
     """Each key's latest row: greatest ``updated_at``, ties broken by greatest tracked values.
@@ -125,7 +120,6 @@ def apply_batches(dim: DataFrame | None, feed: DataFrame, spec: DimensionSpec, a
     batches = daily_latest(feed, spec, after=after)
     tracked_struct = F.struct(*[F.col(c) for c in spec.tracked])
     if dim is None:
-        seeds = None
         candidates = batches.select(spec.key, "batch_date", *spec.attributes, F.lit(False).alias("_existing"))
     else:
         current = dim.filter(F.col("is_current") == "Y")
