@@ -255,7 +255,7 @@ def source_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = No
             results.append((table, 0, 0))
             continue
         feed = read_table(spark, data_dir, feed_name)
-        bad = F.col(key).isNull() | (F.trim(F.col(key)) == "")
+        bad = F.col(key).isNull() | F.col(key).rlike(r"^\s*$")
         feed.filter(~bad).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         feed.filter(bad).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         appended = spark.read.schema(schema).parquet(f"{target}/batch_id={batch_id}").count()
