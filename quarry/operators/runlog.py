@@ -66,11 +66,11 @@ def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
     ``description``, ``stat_line``, ``level``, and the raw ``message`` of
     container-start lines (``exc`` too if asked).
     """
-    # Re-sent copies are identical lines (same seq, same content), so distinct
-    # rows keep one copy per seq; as a hash aggregate with no string buffers it
-    # combines map-side. Parsing then runs on the shuffled partitions, in
-    # parallel even when the export arrives as a single file.
-    parsed = raw.select("seq", "ts", "message").distinct().select(
+    # Re-sent copies are identical lines, so one copy per seq is kept before
+    # parsing (keyed on seq alone: hashing whole messages as keys measured
+    # slower). Parsing then runs on the shuffled partitions, in parallel even
+    # when the export arrives as a single file.
+    parsed = raw.select("seq", "ts", "message").dropDuplicates(["seq"]).select(
         "seq", "ts", "message",
         F.from_json("message", MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
     ).filter(F.col("j").isNotNull() & F.col("j._corrupt").isNull())
