@@ -8,6 +8,8 @@ new folder under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -267,6 +269,13 @@ def source_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     return spark.createDataFrame(results, "source_table string, rows_appended bigint, rows_quarantined bigint")
 
 
+def _concurrently(tasks: list) -> list:
+    """Run independent Spark actions from several threads; results in task order, first error re-raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 WAREHOUSE_MODELS = ["stg_customers", "stg_products", "stg_orders", "stg_order_items",
                     "dim_customers", "dim_products", "fact_orders", "fact_order_items"]
 
@@ -288,16 +297,20 @@ def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None)
         "stg_orders": W.stg_orders(feeds["order_headers"]),
         "stg_order_items": W.stg_order_items(feeds["order_lines"]),
     }
-    for name, df in staged.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    # Independent writes run as concurrent Spark jobs so they share the cluster's task slots.
+    _concurrently([
+        lambda n=name, d=df: d.write.mode("overwrite").parquet(f"{root}/{n}") for name, df in staged.items()
+    ])
     stg = {name: spark.read.schema(df.schema).parquet(f"{root}/{name}") for name, df in staged.items()}
-    dim_c = refresh_dimension(spark, stg["stg_customers"], scd.CUSTOMER_DIMENSION, f"{root}/dim_customers")
-    dim_p = refresh_dimension(spark, stg["stg_products"], scd.PRODUCT_DIMENSION, f"{root}/dim_products")
+    dim_c, dim_p = _concurrently([
+        lambda: refresh_dimension(spark, stg["stg_customers"], scd.CUSTOMER_DIMENSION, f"{root}/dim_customers"),
+        lambda: refresh_dimension(spark, stg["stg_products"], scd.PRODUCT_DIMENSION, f"{root}/dim_products"),
+    ])
     f_orders = W.fact_orders(stg["stg_orders"], stg["stg_order_items"], scd.current_rows(dim_c))
-    f_orders.write.mode("overwrite").parquet(f"{root}/fact_orders")
-    f_orders = spark.read.schema(f_orders.schema).parquet(f"{root}/fact_orders")
     f_items = W.fact_order_items(stg["stg_order_items"], stg["stg_orders"], scd.current_rows(dim_p))
-    f_items.write.mode("overwrite").parquet(f"{root}/fact_order_items")
+    _concurrently([lambda: f_orders.write.mode("overwrite").parquet(f"{root}/fact_orders"),
+                   lambda: f_items.write.mode("overwrite").parquet(f"{root}/fact_order_items")])
+    f_orders = spark.read.schema(f_orders.schema).parquet(f"{root}/fact_orders")
     f_items = spark.read.schema(f_items.schema).parquet(f"{root}/fact_order_items")
     marts = {"dim_customers": dim_c, "dim_products": dim_p, "fact_orders": f_orders, "fact_order_items": f_items}
     Q.quality_report(marts, Q.MART_CHECKS).coalesce(1).write.mode("overwrite").parquet(f"{root}/_quality_report")
