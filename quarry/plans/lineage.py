@@ -142,7 +142,7 @@ def stage_node_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.stage_node_counts(SH.relationship_flow_graph(_sheet(spark, data_dir)))
 
 
-# Reference SQL (DuckDB) over the ``catalog_nodes``, ``manifest_nodes`` and ``dependency_sheet`` views.
+# SQL (DuckDB) stating what these analyses return, over the ``catalog_nodes``, ``manifest_nodes`` and ``dependency_sheet`` views.
 
 ER_EXTRACT_SQL = """
 SELECT project, unique_id, origin AS kind, type, database, schema, name, owner, row_count,

@@ -198,7 +198,7 @@ def entity_comparison(spark: SparkSession, data_dir: str, metric: str = M.HEAP_U
     return M.compare_entities(_points(spark, data_dir), metric)
 
 
-# Reference SQL (DuckDB) over the ``workflow_executions``, ``job_runs`` and ``metric_results`` views.
+# SQL (DuckDB) stating what these analyses return, over the ``workflow_executions``, ``job_runs`` and ``metric_results`` views.
 
 _ENV_1, _ENV_2 = r"^raw-to-base-(.+)-eu-west-1$", r"^base-to-prepared-(.+)-eu-west-1$"
 _ENTITY_RE = r"^(.+)_(\d+)_([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}.*)$"

@@ -184,7 +184,7 @@ def threshold_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.threshold_alarms(A.run_result_metrics(_run_results(spark, data_dir)))
 
 
-# Reference SQL (DuckDB) over the ``log_events`` and ``run_results`` views.
+# SQL (DuckDB) stating what these analyses return, over the ``log_events`` and ``run_results`` views.
 
 def _j(path: str) -> str:
     return f"json_extract_string(jmsg, '{path}')"

@@ -82,7 +82,7 @@ def customer_dimension_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
     return S.customer_snapshot(read_table(spark, data_dir, "customer_feed")).select(*S.DIMENSION_STREAM_COLUMNS)
 
 
-# Reference SQL (DuckDB): what the customer dimension stream converges to, over the ``customer_feed`` view.
+# SQL (DuckDB) stating what the customer dimension stream converges to, over the ``customer_feed`` view.
 _TRACKED = ["first_name", "last_name", "email", "phone", "address", "city", "state", "zip_code", "status"]
 CUSTOMER_DIMENSION_STREAM_SQL = f"""
 WITH rows_ AS (SELECT DISTINCT customer_id, updated_at, {", ".join(_TRACKED)}, created_at

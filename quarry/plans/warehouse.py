@@ -319,7 +319,7 @@ def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None)
     return spark.read.parquet(f"{root}/_row_counts").select("model", F.col("row_count").cast("bigint"))
 
 
-# Reference SQL (DuckDB) stating what the warehouse analyses return, over the feeds as views.
+# SQL (DuckDB) stating what the warehouse analyses return, over the feeds as views.
 
 def _sk_sql(expr: str) -> str:
     """The surrogate-key rule in SQL: the first 15 hex digits of an MD5, as a bigint."""
