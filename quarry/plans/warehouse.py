@@ -469,3 +469,24 @@ SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({un
 
 
 MART_QUALITY_REPORT_SQL = _mart_quality_sql()
+
+_BLANK = r"^\s*$"
+SOURCE_FEED_INGEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS source_table, "
+    f"count(*) FILTER (WHERE {key} IS NOT NULL AND NOT regexp_matches({key}, '{_BLANK}')) AS rows_appended, "
+    f"count(*) FILTER (WHERE {key} IS NULL OR regexp_matches({key}, '{_BLANK}')) AS rows_quarantined "
+    f"FROM {feed}"
+    for (table, feed), key in zip(SOURCE_FEEDS.items(), SOURCE_KEYS.values())
+)
+_P_HISTORY = PRODUCT_HISTORY_SQL.replace("daily AS", "p_daily AS").replace("FROM daily", "FROM p_daily") \
+    .replace("flagged AS", "p_flagged AS").replace("FROM flagged", "FROM p_flagged") \
+    .replace("opened AS", "p_opened AS").replace("FROM opened", "FROM p_opened").replace("dim AS", "p_dim AS")
+WAREHOUSE_BUILD_SQL = f"""WITH {CUSTOMER_HISTORY_SQL}, {_P_HISTORY}
+SELECT 'stg_customers' AS model, count(*) AS row_count FROM customer_feed
+UNION ALL SELECT 'stg_products', count(*) FROM product_feed
+UNION ALL SELECT 'stg_orders', count(*) FROM order_headers
+UNION ALL SELECT 'stg_order_items', count(*) FROM order_lines
+UNION ALL SELECT 'dim_customers', count(*) FROM dim
+UNION ALL SELECT 'dim_products', count(*) FROM p_dim
+UNION ALL SELECT 'fact_orders', count(*) FROM order_headers
+UNION ALL SELECT 'fact_order_items', count(*) FROM order_lines"""

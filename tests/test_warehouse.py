@@ -31,6 +31,11 @@ def test_matches_sql(spark, duck, data_dir, name, sql):
     assert_same(getattr(P, name)(spark, data_dir), duck, sql)
 
 
+def test_ingest_and_build_match_sql(spark, duck, data_dir, workdir):
+    assert_same(P.source_feed_ingest(spark, data_dir, root=f"{workdir}/src"), duck, P.SOURCE_FEED_INGEST_SQL)
+    assert_same(P.warehouse_build(spark, data_dir, root=f"{workdir}/wh"), duck, P.WAREHOUSE_BUILD_SQL)
+
+
 def test_refresh_matches_one_pass_and_resumes(spark, data_dir, workdir):
     one_pass = P.customer_dimension(spark, data_dir)
     chunked = P.customer_dimension_refresh(spark, data_dir, root=f"{workdir}/dim", days_per_version=60)
