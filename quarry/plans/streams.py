@@ -98,3 +98,6 @@ SELECT l.customer_id, {", ".join(f"l.{c}" for c in _TRACKED)},
        CAST(timezone('UTC', p.last_start) AS DATE) AS effective_date, p.versions
 FROM latest_ l JOIN per_ p ON p.customer_id = l.customer_id"""
 CUSTOMER_DIMENSION_SNAPSHOT_SQL = CUSTOMER_DIMENSION_STREAM_SQL
+LOG_EVENT_DEDUPE_STREAM_SQL = """
+SELECT ts, message, log_stream, seq
+FROM (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY ts) AS rn FROM log_events) WHERE rn = 1"""

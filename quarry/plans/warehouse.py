@@ -490,3 +490,32 @@ UNION ALL SELECT 'dim_customers', count(*) FROM dim
 UNION ALL SELECT 'dim_products', count(*) FROM p_dim
 UNION ALL SELECT 'fact_orders', count(*) FROM order_headers
 UNION ALL SELECT 'fact_order_items', count(*) FROM order_lines"""
+
+_LATEST_BY_KEY = f"ORDER BY {_latest_order_sql(scd.CUSTOMER_DIMENSION.tracked, ('created_at',))}"
+_SRC_COLS = ", ".join(f"s.{c}" for c in scd.CUSTOMER_DIMENSION.tracked)
+_CHANGED = " OR ".join(["s.updated_at > e.updated_at"] + [f"s.{c} <> e.{c}" for c in scd.CUSTOMER_DIMENSION.tracked])
+CUSTOMER_CHANGE_SET_SQL = f"""
+WITH f AS (SELECT *, timezone('UTC', updated_at) AS u FROM customer_feed WHERE updated_at IS NOT NULL),
+cut AS (SELECT date_trunc('month', max(u)) AS c FROM f),
+before_ AS (SELECT * FROM (SELECT f.*, row_number() OVER (PARTITION BY customer_id {_LATEST_BY_KEY}) AS rn
+                           FROM f, cut WHERE f.u < cut.c) WHERE rn = 1),
+src AS (SELECT * FROM (SELECT f.*, row_number() OVER (PARTITION BY customer_id {_LATEST_BY_KEY}) AS rn
+                       FROM f, cut WHERE f.u >= cut.c) WHERE rn = 1),
+cur AS (SELECT *, CAST(u AS DATE) AS effective_date,
+               {_sk_sql("customer_id || '|' || strftime(CAST(u AS DATE), '%Y-%m-%d')")} AS customer_sk FROM before_),
+as_of_ AS (SELECT CAST(c AS DATE) AS d FROM cut),
+changed AS (SELECT s.customer_id, {_SRC_COLS}, s.updated_at, e.customer_sk AS e_sk,
+                   e.effective_date AS e_eff, e.updated_at AS e_updated,
+                   {", ".join(f"e.{c} AS e_{c}" for c in scd.CUSTOMER_DIMENSION.tracked)}
+            FROM src s JOIN cur e ON e.customer_id = s.customer_id WHERE {_CHANGED})
+SELECT e_sk AS customer_sk, customer_id, {", ".join(f"e_{c} AS {c}" for c in scd.CUSTOMER_DIMENSION.tracked)},
+       e_eff AS effective_date, (SELECT d FROM as_of_) AS end_date, 'N' AS is_current, e_updated AS updated_at
+FROM changed
+UNION ALL
+SELECT {_sk_sql("customer_id || '|' || strftime((SELECT d FROM as_of_), '%Y-%m-%d')")}, customer_id,
+       {", ".join(scd.CUSTOMER_DIMENSION.tracked)}, (SELECT d FROM as_of_), NULL::DATE, 'Y', updated_at
+FROM (SELECT s.* FROM src s JOIN cur e ON e.customer_id = s.customer_id WHERE {_CHANGED})
+UNION ALL
+SELECT {_sk_sql("customer_id || '|' || strftime((SELECT d FROM as_of_), '%Y-%m-%d')")}, customer_id,
+       {", ".join(scd.CUSTOMER_DIMENSION.tracked)}, (SELECT d FROM as_of_), NULL::DATE, 'Y', updated_at
+FROM src s WHERE NOT EXISTS (SELECT 1 FROM cur e WHERE e.customer_id = s.customer_id)"""

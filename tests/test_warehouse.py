@@ -26,6 +26,7 @@ from quarry.sources.schemas import CUSTOMER_FEED
     ("fact_orders", P.FACT_ORDERS_SQL),
     ("fact_order_items", P.FACT_ORDER_ITEMS_SQL),
     ("mart_quality_report", P.MART_QUALITY_REPORT_SQL),
+    ("customer_change_set", P.CUSTOMER_CHANGE_SET_SQL),
 ])
 def test_matches_sql(spark, duck, data_dir, name, sql):
     assert_same(getattr(P, name)(spark, data_dir), duck, sql)
