@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from row_comparison import assert_same
 from quarry.operators import flows as FL
 from quarry.operators import lineage as G
 from quarry.operators import sheets as SH

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from row_comparison import assert_same
 from quarry.operators import jobs as J
 from quarry.operators import metrics as M
 from quarry.operators import workflows as WF

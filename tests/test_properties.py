@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from row_comparison import rows_of_spark
 from quarry.operators import scd
 from quarry.sources.schemas import CUSTOMER_FEED
 

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from conftest import assert_same
+from row_comparison import assert_same
 from quarry.operators import runlog as R
 from quarry.operators import runstats as A
 from quarry.plans import runlog as P

@@ -9,7 +9,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from row_comparison import rows_of_spark
 from quarry.operators import lineage as G
 from quarry.plans import runlog as RP
 from quarry.sources import artifacts, versioned, workbooks

@@ -8,7 +8,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from row_comparison import rows_of_spark
 from quarry.operators import runlog as R
 from quarry.plans import runlog as RP
 from quarry.plans import streams as S
@@ -81,7 +81,7 @@ def test_dimension_stream_equals_batch_snapshot(spark, data_dir, workdir):
 
 
 def test_dimension_snapshot_matches_sql(spark, duck, data_dir):
-    from conftest import assert_same
+    from row_comparison import assert_same
 
     assert_same(S.customer_dimension_snapshot(spark, data_dir), duck, S.CUSTOMER_DIMENSION_SNAPSHOT_SQL)
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, rows_of_spark
+from row_comparison import assert_same, rows_of_spark
 from quarry.operators import quality as Q
 from quarry.operators import scd
 from quarry.operators import warehouse as W
