@@ -45,12 +45,22 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack_documents(docs, read_byte_pairs(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"))
 
 
+def in_small_batches(stage):
+    """``stage`` with a thousand documents at a time in Python workers: texts are much larger than usual rows."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, data_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("quality classifier", keep_fluent),
+    ("quality classifier", in_small_batches(keep_fluent)),
     ("line dedup", drop_boilerplate),
-    ("near-duplicate removal", keep_one_of_each_group),
+    ("near-duplicate removal", in_small_batches(keep_one_of_each_group)),
     ("source mixing", mix),
-    ("packing", pack),
+    ("packing", in_small_batches(pack)),
 ]
 
 
