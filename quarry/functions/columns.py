@@ -113,7 +113,7 @@ def parse_iso_timestamp(text: ColumnOrName) -> Column:
     Anything outside the pattern, and impossible dates, give NULL. Requires the
     session time zone to be UTC for zone-less text.
     """
-    t = F.trim(_col(text))
+    t = _col(text)
     return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), t.try_cast("timestamp"))
 
 

@@ -19,11 +19,6 @@ from quarry.session import materialize
 EDGE_COLUMNS = ["project", "kind", "from_id", "from_column", "to_id", "to_column"]
 LINEAGE_PARENT_TYPES = ("model", "snapshot", "seed")
 GRAPH_NODE_TYPES = ("model", "seed", "snapshot", "source")
-MAX_ROUNDS = 10000
-
-
-class GraphLoopLimit(RuntimeError):
-    """Raised when a graph loop would run more rounds than its cap."""
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -156,7 +151,7 @@ def top_hubs(edges: DataFrame, nodes: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def contract_to_kept(edges: DataFrame, kept: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def contract_to_kept(edges: DataFrame, kept: DataFrame) -> DataFrame:
     """Links between kept nodes joined by a lineage path through non-kept nodes only.
 
     ``edges`` has (project, from_id, to_id); ``kept`` has (project, unique_id).
@@ -171,11 +166,7 @@ def contract_to_kept(edges: DataFrame, kept: DataFrame, max_rounds: int = MAX_RO
     walk = _cut(frontier.filter(F.col("_kept").isNull()).select("project", "origin", "node"))
     visited = walk
     found = [links]
-    rounds = 0
     while walk.limit(1).count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise GraphLoopLimit(f"view contraction did not settle within {max_rounds} rounds")
         step = (
             walk.join(e.withColumnRenamed("from_id", "node"), ["project", "node"])
             .select("project", "origin", F.col("to_id").alias("node"))
@@ -198,12 +189,11 @@ def contract_to_kept(edges: DataFrame, kept: DataFrame, max_rounds: int = MAX_RO
     )
 
 
-def contract_views(entities: DataFrame, lineage: DataFrame, foreign_keys: DataFrame,
-                   max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def contract_views(entities: DataFrame, lineage: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     """The lineage graph contracted to sources and base tables, plus foreign keys between kept nodes."""
     kept = entities.filter((F.col("kind") == "source") | (F.col("type") == "BASE TABLE")).select(
         "project", "unique_id")
-    links = contract_to_kept(lineage, kept, max_rounds).select(
+    links = contract_to_kept(lineage, kept).select(
         "project", F.lit("lineage").alias("kind"), "from_id", "to_id",
         F.lit(None).cast("string").alias("from_column"), F.lit(None).cast("string").alias("to_column"),
     )
@@ -219,7 +209,7 @@ def contract_views(entities: DataFrame, lineage: DataFrame, foreign_keys: DataFr
     return links.unionByName(fks)
 
 
-def closure(edges: DataFrame, seeds: DataFrame, direction: str = "down", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def closure(edges: DataFrame, seeds: DataFrame, direction: str = "down") -> DataFrame:
     """The seeds and every node reachable from them along (down) or against (up) the edges.
 
     ``edges`` has (project, from_id, to_id); ``seeds`` has (project, node).
@@ -230,23 +220,18 @@ def closure(edges: DataFrame, seeds: DataFrame, direction: str = "down", max_rou
     step_edges = edges.select("project", F.col(src).alias("node"), F.col(dst).alias("next")).distinct()
     reached = _cut(seeds.select("project", "node").distinct())
     frontier = reached
-    rounds = 0
     while frontier.limit(1).count() > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise GraphLoopLimit(f"closure did not settle within {max_rounds} rounds")
         nxt = frontier.join(step_edges, ["project", "node"]).select("project", F.col("next").alias("node")).distinct()
         frontier = _cut(nxt.join(reached, ["project", "node"], "left_anti"))
         reached = _cut(reached.unionByName(frontier))
     return reached
 
 
-def reachable_edges(edges: DataFrame, seeds: DataFrame | None, direction: str = "down",
-                    max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reachable_edges(edges: DataFrame, seeds: DataFrame | None, direction: str = "down") -> DataFrame:
     """Edges inside the closure of the seeds (all edges when there are no seeds)."""
     if seeds is None:
         return edges
-    reach = closure(edges, seeds, direction, max_rounds)
+    reach = closure(edges, seeds, direction)
     end = "from_id" if direction == "down" else "to_id"
     other = "to_id" if direction == "down" else "from_id"
     return (

@@ -11,6 +11,8 @@ the gap at the start of a bucket from a small table holding one row per
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def carry_last(
     order (for example the hour of a timestamp); it bounds how many rows of one
     key a single task sorts. With ``hot_rows`` set, buckets are used only when
     the largest key group holds more rows than that (one counting job decides).
-    ``keys`` must be non-NULL.
+    Rows with a NULL key form a group of their own.
     """
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     if bucket is not None and hot_rows is not None and largest_group(df, keys) <= hot_rows:
@@ -69,11 +71,14 @@ def carry_last(
         .orderBy(F.col(_BKT).desc() if descending else F.col(_BKT).asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carry = per_bucket.withColumn(_CARRY, F.last(_BLAST, ignorenulls=True).over(w_b)).select(*keys, _BKT, _CARRY)
+    group = {c: f"__carry_{i}" for i, c in enumerate([*keys, _BKT])}
+    carry = per_bucket.withColumn(_CARRY, F.last(_BLAST, ignorenulls=True).over(w_b)).select(
+        *[F.col(c).alias(k) for c, k in group.items()], _CARRY)
+    same_bucket = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(k)) for c, k in group.items()])
     return (
-        local.join(carry, [*keys, _BKT], "left")
+        local.join(carry, same_bucket, "left")
         .withColumn(out, F.coalesce(F.col(_LOCAL), F.col(_CARRY)))
-        .drop(_BKT, _LOCAL, _CARRY)
+        .drop(_BKT, _LOCAL, _CARRY, *group.values())
     )
 
 
@@ -91,7 +96,7 @@ def asof_nearest(
 
     Matching is within equal ``by`` keys and has no tolerance. When the previous
     and the next right row are equally far, the earlier one wins. A left row with
-    no right row of its key gets NULL. ``by`` columns must be non-NULL.
+    no right row of its key gets NULL. NULL keys match each other.
     """
     side, rts, rval = "__side", "__rts", "__rval"
     prev_c, next_c = "__prev", "__next"

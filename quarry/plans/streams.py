@@ -37,8 +37,8 @@ def node_status_stream(spark: SparkSession, data_dir: str, root: str | None = No
     use_utc(spark)
     root = root or scratch_path(spark, "node_status")
     if now is None:
-        lines = spark.read.schema(read_table(spark, data_dir, "log_events").schema).option(
-            "pathGlobFilter", file_glob or "log_events.parquet").parquet(data_dir)
+        lines = spark.read.schema(read_table(spark, data_dir, "log_events").schema).parquet(
+            S.table_glob(data_dir, "log_events", file_glob))
         now = lines.agg(F.max("ts").alias("n")).first()["n"]
     source = S.stream_log_events(spark, data_dir, max_files_per_trigger, file_glob)
     return S.node_status_stream(spark, source, root, now, stale_minutes)
@@ -58,8 +58,7 @@ def metric_window_alarm_stream(spark: SparkSession, data_dir: str, root: str | N
     source = S.stream_table(spark, data_dir, "run_results", max_files_per_trigger, file_glob)
     emitted = S.alarm_window_stream(spark, source, root, period_seconds=period_seconds)
     last = emitted.agg(F.max("window_start").alias("m")).first()["m"]
-    rows = spark.read.schema(source.schema).option(
-        "pathGlobFilter", file_glob or "run_results.parquet").parquet(data_dir)
+    rows = spark.read.schema(source.schema).parquet(S.table_glob(data_dir, "run_results", file_glob))
     if last is not None:
         boundary = F.lit(last).cast("timestamp") + F.make_dt_interval(secs=F.lit(period_seconds))
         rows = rows.filter(F.col("generated_at") >= boundary)

@@ -22,17 +22,22 @@ from quarry.sources.schemas import LOG_EVENTS, NODE_RUNS, TABLES
 from quarry.streaming.store import BatchStore
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None) -> DataFrame:
-    """A file stream over one table of ``data_dir``: new files are read as they arrive.
+def table_glob(data_dir: str, name: str, file_glob: str | None = None) -> str:
+    """The path pattern of a table's files, whether the table is one Parquet file or a folder of them.
 
-    ``file_glob`` picks the files of the table inside the folder (by default
-    the table's own file name).
+    ``file_glob`` picks other files inside ``data_dir``.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", file_glob or f"{name}.parquet")
+    # Spark looks for new files only under patterns or folders, and the plain path may be a file.
+    return f"{data_dir}/{file_glob or f'{name}.parque[t]'}"
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
+    """A file stream over one table of ``data_dir``: new files are read as they arrive."""
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(table_glob(data_dir, name, file_glob))
 
 
 def stream_log_events(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,

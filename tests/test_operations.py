@@ -12,7 +12,7 @@ from row_comparison import assert_same
 from quarry.operators import jobs as J
 from quarry.operators import metrics as M
 from quarry.operators import workflows as WF
-from quarry.operators.ordered import asof_nearest
+from quarry.operators.ordered import asof_nearest, carry_last
 from quarry.operators.stats import median_by
 from quarry.plans import operations as P
 
@@ -116,7 +116,6 @@ def test_nearest_match_equals_brute_force(spark):
 
 
 def test_bucketed_carry_equals_single_window(spark):
-    from quarry.operators.ordered import carry_last
 
     rnd = random.Random(5)
     rows = [(k, i, rnd.choice([None, None, float(i)])) for k in ("a", "b") for i in range(300)]
@@ -157,3 +156,12 @@ def test_session_cost_example(spark):
                                       "average double, maximum double, minimum double, sum double")
     r = M.session_cost(pts, "G.1X").first()
     assert r["dpu_hours"] == pytest.approx(3.0) and r["cost"] == pytest.approx(1.32)
+
+
+def test_null_keys_form_one_group(spark):
+    df = spark.createDataFrame([(None, i, float(i) if i % 3 == 0 else None) for i in range(9)], "k string, pos int, v double")
+    for hot_rows in (None, 0):
+        out = carry_last(df, ["k"], ["pos"], "v", "out", bucket=F.floor(F.col("pos") / 2), hot_rows=hot_rows)
+        assert [r["out"] for r in out.orderBy("pos").collect()] == [0, 0, 0, 3, 3, 3, 6, 6, 6]
+    kept = M.prefer_rows(df, F.col("pos") > 6, ["k"])
+    assert sorted(r["pos"] for r in kept.collect()) == [7, 8]

@@ -105,3 +105,13 @@ def test_stream_scd2_matches_day_by_day_refresh(spark, data_dir, workdir):
         dim = SJ.stream_scd2(spark, source, root, scd.CUSTOMER_DIMENSION)
     expected = scd.build_history(feed, scd.CUSTOMER_DIMENSION)
     assert rows_of_spark(dim) == rows_of_spark(expected)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small_dir, workdir):
+    for name in ("log_events", "customer_feed"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    for query in (S.log_event_dedupe_stream, S.customer_dimension_stream):
+        whole, parts = query(spark, small_dir), query(spark, workdir)
+        assert whole.count() > 0
+        assert rows_of_spark(parts) == rows_of_spark(whole)
