@@ -33,19 +33,19 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("info", T.StructType([
         T.StructField(n, S) for n in ("name", "code", "invocation_id", "level", "thread_name", "msg", "ts")
     ])),
-    T.StructField("data", T.StructType([
-        T.StructField("node_info", T.StructType([
-            T.StructField(n, S) for n in ("unique_id", "node_name", "resource_type", "materialized", "node_status")
-        ])),
-        T.StructField("run_result", T.StructType([T.StructField("message", S)])),
-        T.StructField("status", S),
-        T.StructField("description", S),
-        T.StructField("exc", S),
-        T.StructField("stat_line", S),
-    ])),
+    T.StructField("data", S),
     T.StructField("_corrupt", S),
 ])
 
+# ``data`` and its ``run_result`` may also be plain text, so each is read as text first.
+DATA_SCHEMA = T.StructType([
+    T.StructField("node_info", T.StructType([
+        T.StructField(n, S) for n in ("unique_id", "node_name", "resource_type", "materialized", "node_status")
+    ])),
+    *[T.StructField(n, S) for n in ("run_result", "status", "description", "exc", "stat_line")],
+])
+RUN_RESULT_SCHEMA = T.StructType([T.StructField("message", S)])
+
 NODE_RECORD_TYPES = ("MODEL_START", "MODEL_END", "STATUS")
 RUN_LEVEL_TYPES = ("EXECUTION_STATUS", "EXECUTION_DURATION")
 
@@ -73,8 +73,10 @@ def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
     parsed = raw.select("seq", "ts", "message").dropDuplicates(["seq"]).select(
         "seq", "ts", "message",
         F.from_json("message", MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
-    ).filter(F.col("j").isNotNull() & F.col("j._corrupt").isNull())
-    info, data, node = F.col("j.info"), F.col("j.data"), F.col("j.data.node_info")
+    ).filter(F.col("j").isNotNull() & F.col("j._corrupt").isNull()).withColumn(
+        "data", F.from_json("j.data", DATA_SCHEMA))
+    info, data, node = F.col("j.info"), F.col("data"), F.col("data.node_info")
+    run_result = F.from_json(data["run_result"], RUN_RESULT_SCHEMA)
     cols = [
         F.col("seq"),
         F.col("ts"),
@@ -91,7 +93,7 @@ def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
         node["resource_type"].alias("resource_type"),
         node["materialized"].alias("materialized"),
         node["node_status"].alias("node_status"),
-        data["run_result"]["message"].alias("run_result_message"),
+        run_result["message"].alias("run_result_message"),
         data["description"].alias("description"),
         data["stat_line"].alias("stat_line"),
     ]

@@ -112,3 +112,14 @@ def test_empty_log_keeps_columns(spark):
     assert recs.count() == 0 and len(recs.columns) == 15
     kpis = A.run_kpis(R.classify_nodes(recs, dt.datetime(2026, 1, 1))).first()
     assert kpis["total"] == 0 and kpis["earliest_start"] is None
+
+
+def test_lines_with_text_for_data_are_kept(spark):
+    # Log lines made up for the test.
+    info = {"invocation_id": "i", "code": "A001", "msg": "m"}
+    datas = [{"run_result": {"message": "done"}}, "plain text", {"run_result": "plain text", "status": "ok"}]
+    rows = [(i, json.dumps({"info": info, "data": d})) for i, d in enumerate(datas)]
+    raw = spark.createDataFrame(rows, "seq long, message string").selectExpr(
+        "seq", "timestamp'2026-01-05 00:00:00' AS ts", "message")
+    found = {r["seq"]: r["run_result_message"] for r in R.parse_events(raw).collect()}
+    assert found == {0: "done", 1: None, 2: None}
