@@ -24,12 +24,14 @@ def run_cost(dpu, seconds, rate: float = DPU_HOUR_RATE):
     return dpu * seconds / F.lit(3600.0) * F.lit(rate)
 
 
-def load_job_runs(raw: DataFrame, start=None, end=None, rate: float = DPU_HOUR_RATE) -> DataFrame:
+def load_job_runs(raw: DataFrame, start=None, end=None, rate: float = DPU_HOUR_RATE,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     """Exported job runs to typed runs in [start, end] on start time, with capacity and cost.
 
     Identical rows count once; runs whose start does not parse are dropped and
     an unparsable completion becomes NULL. Run time defaults to 0; capacity is
-    the maximum capacity, else the number of workers, else 0.
+    the maximum capacity, else the number of workers, else 0. ``extra`` names
+    further columns of ``raw`` to keep.
     """
     rows = raw.distinct().select(
         "job_name",
@@ -40,13 +42,14 @@ def load_job_runs(raw: DataFrame, start=None, end=None, rate: float = DPU_HOUR_R
         F.coalesce(F.col("execution_time"), F.lit(0)).cast("double").alias("execution_time_sec"),
         F.coalesce(F.col("max_capacity"), F.col("number_of_workers").cast("double"), F.lit(0.0)).alias("dpu_count"),
         "error_message",
+        *extra,
     ).filter(F.col("start_time").isNotNull())
     if start is not None:
         rows = rows.filter(F.col("start_time") >= F.lit(start).cast("timestamp"))
     if end is not None:
         rows = rows.filter(F.col("start_time") <= F.lit(end).cast("timestamp"))
     return rows.withColumn("cost_usd", run_cost(F.col("dpu_count"), F.col("execution_time_sec"), rate)).select(
-        *JOB_RUN_COLUMNS
+        *JOB_RUN_COLUMNS, *extra
     )
 
 
@@ -94,3 +97,15 @@ def job_cost_summary(runs: DataFrame) -> DataFrame:
         F.sum("cost_usd").alias("total_cost"),
         F.count(F.lit(1)).alias("runs"),
     ).withColumn("avg_cost", F.col("total_cost") / F.col("runs"))
+
+
+def job_cost_by_worker_type(runs: DataFrame) -> DataFrame:
+    """Per worker type and job: runs, capacity hours, cost and mean run time; no worker type is a group of its own."""
+    n = F.count(F.lit(1))
+    return runs.groupBy("worker_type", "job_name").agg(
+        n.alias("runs"),
+        F.sum(F.col("dpu_count") * F.col("execution_time_sec") / 3600).alias("dpu_hours"),
+        F.sum("cost_usd").alias("total_cost"),
+        (F.sum("cost_usd") / n).alias("avg_cost"),
+        F.avg("execution_time_sec").alias("avg_run_s"),
+    )

@@ -18,15 +18,6 @@ from pyspark.sql import functions as F
 
 _BKT, _LOCAL, _BLAST, _CARRY = "__bucket", "__local", "__bucket_last", "__carry"
 
-# Keys with more rows than this are split into buckets; smaller keys use one window.
-HOT_GROUP_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Rows in the largest group of ``keys`` (a map-side combined count per group, then a max)."""
-    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return row["m"] or 0
-
 
 def carry_last(
     df: DataFrame,
@@ -36,7 +27,6 @@ def carry_last(
     out: str,
     bucket: Column | None = None,
     descending: bool = False,
-    hot_rows: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` at or before each row within ``keys``.
 
@@ -44,13 +34,10 @@ def carry_last(
     all ties). With ``descending`` the scan runs the other way, giving the first
     non-NULL value at or after each row. ``bucket`` must be non-decreasing in the
     order (for example the hour of a timestamp); it bounds how many rows of one
-    key a single task sorts. With ``hot_rows`` set, buckets are used only when
-    the largest key group holds more rows than that (one counting job decides).
+    key a single task sorts. Without it, a key's rows are sorted together.
     Rows with a NULL key form a group of their own.
     """
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    if bucket is not None and hot_rows is not None and largest_group(df, keys) <= hot_rows:
-        bucket = None
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
@@ -90,7 +77,6 @@ def asof_nearest(
     right_value: str,
     out: str,
     bucket_seconds: int | None = 3600,
-    hot_rows: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Attach to each left row the ``right_value`` of the right row nearest in time.
 
@@ -117,9 +103,8 @@ def asof_nearest(
     bucket = F.floor(F.unix_seconds(F.col(on)) / bucket_seconds) if bucket_seconds else None
     # Right rows sort before left rows at the same instant, so an exact hit is found
     # by the backward scan; the forward scan then only sees strictly later rows.
-    both = carry_last(both, by, [on, side, "__tie"], "__pack", prev_c, bucket=bucket, hot_rows=hot_rows)
-    both = carry_last(both, by, [on, side, "__tie"], "__pack", next_c, bucket=bucket, descending=True,
-                      hot_rows=hot_rows)
+    both = carry_last(both, by, [on, side, "__tie"], "__pack", prev_c, bucket=bucket)
+    both = carry_last(both, by, [on, side, "__tie"], "__pack", next_c, bucket=bucket, descending=True)
     dist_prev = F.unix_micros(F.col(on)) - F.unix_micros(F.col(f"{prev_c}.t"))
     dist_next = F.unix_micros(F.col(f"{next_c}.t")) - F.unix_micros(F.col(on))
     chosen = (

@@ -52,13 +52,21 @@ RUN_LEVEL_TYPES = ("EXECUTION_STATUS", "EXECUTION_DURATION")
 # Node start, node finished, test result and end-of-run event codes.
 CODE_NODE_START, CODE_NODE_END, CODE_TEST_RESULT, CODE_RUN_END = "Q011", "Q012", "Q007", "Z038"
 
-# Rows of one (invocation, node) are split into hour buckets for start matching
-# once the largest such group holds more rows than one task should sort.
+NODE_FACTS = T.StructType([
+    *[T.StructField(n, S) for n in ("invocation_id", "entity", "model_name", "last_status")],
+    *[T.StructField(n, T.BooleanType()) for n in ("has_status", "has_start", "has_end", "finished")],
+    *[T.StructField(n, T.TimestampType()) for n in ("start_time", "end_time")],
+    T.StructField("duration_s", T.DoubleType()),
+    T.StructField("thread", S),
+])
+
+# For start matching, the rows of one (invocation, node) are split into hours,
+# so that no task sorts all rows of a run that never ends.
 START_MATCH_BUCKET_SECONDS = 3600
 
 
 def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
-    """Parse each line's message; invalid JSON is dropped, re-sent copies are kept once.
+    """Parse each line's message where it is read; invalid JSON is dropped, re-sent copies are kept.
 
     Output columns: ``seq``, ``ts`` (envelope time), ``event_time`` (``info.ts``
     when it parses, naive text being UTC, else the envelope time), ``event``,
@@ -66,11 +74,7 @@ def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
     ``description``, ``stat_line``, ``level``, and the raw ``message`` of
     container-start lines (``exc`` too if asked).
     """
-    # Re-sent copies are identical lines, so one copy per seq is kept before
-    # parsing (keyed on seq alone: hashing whole messages as keys measured
-    # slower). Parsing then runs on the shuffled partitions, in parallel even
-    # when the export arrives as a single file.
-    parsed = raw.select("seq", "ts", "message").dropDuplicates(["seq"]).select(
+    parsed = raw.select(
         "seq", "ts", "message",
         F.from_json("message", MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
     ).filter(F.col("j").isNotNull() & F.col("j._corrupt").isNull()).withColumn(
@@ -103,10 +107,15 @@ def parse_json_messages(raw: DataFrame, keep_exc: bool = False) -> DataFrame:
 
 
 def parse_events(raw: DataFrame) -> DataFrame:
-    """Run events: parsed lines that are container starts or carry an invocation id."""
+    """Run events, each once: parsed lines that are container starts or carry an invocation id.
+
+    Re-sent copies of a line are identical, so they are dropped last, when only
+    the needed fields of the needed lines are left to shuffle.
+    """
     events = parse_json_messages(raw)
     is_container = F.coalesce(F.col("event") == "container_start", F.lit(False))
-    return events.filter(is_container | (F.coalesce(F.col("invocation_id"), F.lit("")) != ""))
+    has_invocation = F.coalesce(F.col("invocation_id"), F.lit("")) != ""
+    return events.filter(is_container | has_invocation).dropDuplicates(["seq"])
 
 
 def _record(**cols: Column) -> list[Column]:
@@ -302,6 +311,15 @@ def completed_invocations(records: DataFrame) -> DataFrame:
     )
 
 
+def ended_invocations(raw: DataFrame) -> DataFrame:
+    """Distinct invocations with an end-of-run line, straight from the raw log.
+
+    Equals ``completed_invocations`` of the log's records without building them.
+    """
+    ended = (F.col("code") == CODE_RUN_END) & F.col("config_message").isNull() & (F.col("invocation_id") != "")
+    return parse_json_messages(raw).filter(ended).select("invocation_id").distinct()
+
+
 def classify_nodes(records: DataFrame, now, stale_minutes: int = 30, include_tests: bool = False,
                    tests_only: bool = False) -> DataFrame:
     """One row per (invocation, entity, model) with its final status and timings.
@@ -311,6 +329,11 @@ def classify_nodes(records: DataFrame, now, stale_minutes: int = 30, include_tes
     ``stale_minutes`` before ``now``, else ``running``; an end alone is ``OK``;
     anything else is ``unknown``. ``now`` is a timestamp literal or column.
     """
+    return judge_nodes(node_facts(records, include_tests, tests_only), now, stale_minutes)
+
+
+def node_facts(records: DataFrame, include_tests: bool = False, tests_only: bool = False) -> DataFrame:
+    """What is known of each (invocation, entity, model) whatever the time: the columns of ``NODE_FACTS``."""
     nodes = model_records(records, include_tests=include_tests, tests_only=tests_only)
     order = F.struct(F.col("timestamp"), F.col("seq"), F.col("record_type"))
     is_status, is_end = F.col("record_type") == "STATUS", F.col("record_type") == "MODEL_END"
@@ -325,9 +348,16 @@ def classify_nodes(records: DataFrame, now, stale_minutes: int = 30, include_tes
         F.min_by(F.col("thread_info"), order).alias("thread"),
     )
     done = completed_invocations(records).withColumn("finished", F.lit(True))
+    return grouped.join(done, "invocation_id", "left").select(
+        *[F.coalesce("finished", F.lit(False)).alias(c) if c == "finished" else c for c in NODE_FACTS.fieldNames()]
+    )
+
+
+def judge_nodes(facts: DataFrame, now, stale_minutes: int = 30) -> DataFrame:
+    """Node runs with their final status as of ``now``, by the rules of ``classify_nodes``."""
     now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp")
     stale = F.col("start_time") < now_col - F.make_dt_interval(mins=F.lit(stale_minutes))
-    open_status = F.when(F.coalesce(F.col("finished"), F.lit(False)) | F.coalesce(stale, F.lit(False)),
+    open_status = F.when(F.col("finished") | F.coalesce(stale, F.lit(False)),
                          F.lit("unknown")).otherwise(F.lit("running"))
     final = (
         F.when(F.col("has_status"), F.col("last_status"))
@@ -335,7 +365,7 @@ def classify_nodes(records: DataFrame, now, stale_minutes: int = 30, include_tes
         .when(F.col("has_end"), F.lit("OK"))
         .otherwise(F.lit("unknown"))
     )
-    return grouped.join(done, "invocation_id", "left").select(
+    return facts.select(
         "invocation_id", "entity", "model_name",
         final.alias("final_status"),
         "start_time",
@@ -387,6 +417,23 @@ def invocation_labels(nodes: DataFrame) -> DataFrame:
     )
 
 
+def stale_models(records: DataFrame, now, days: int = 7) -> DataFrame:
+    """Models whose latest successful run ended more than ``days`` days before ``now``, with its age in whole days.
+
+    Models that never succeeded are not listed.
+    """
+    ok = (F.col("record_type") == "STATUS") & (F.col("resource_type") == "model") & (F.col("status") == "OK")
+    age = F.unix_micros(F.lit(now).cast("timestamp")) - F.unix_micros("last_success")
+    day = 86_400_000_000
+    return (
+        records.filter(ok)
+        .groupBy("entity", "model_name")
+        .agg(F.max("timestamp").alias("last_success"))
+        .filter(age > days * day)
+        .select("entity", "model_name", "last_success", F.floor(age / day).cast("bigint").alias("age_days"))
+    )
+
+
 def failed_node_details(nodes: DataFrame, records: DataFrame) -> DataFrame:
     """Failed node runs with the last non-empty error text of that model in that invocation."""
     errors = (
@@ -406,6 +453,7 @@ def error_events(raw: DataFrame, start, end) -> DataFrame:
     in_range = F.col("event_time").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
     return (
         parsed.filter((F.col("level") == "error") & in_range)
+        .dropDuplicates(["seq"])
         .select(
             F.col("event_time"),
             F.col("seq"),
@@ -478,8 +526,7 @@ LEGACY_TYPES = ("MODEL_START", "MODEL_END", "EXECUTION_STATUS", "EXECUTION_DURAT
 def upgrade_legacy_records(df: DataFrame) -> DataFrame:
     """Give old ten-column records a ``record_type`` derived from their overloaded status.
 
-    A status naming a record type becomes that type (and the status is cleared
-    for node starts and ends); a node status (``OK``, ``error``, ``skipped``,
+    A status naming a record type becomes that type; a node status (``OK``, ``error``, ``skipped``,
     ``pass``) means a STATUS record. Matching is case-sensitive, so a status such
     as ``ERROR`` yields no type and the row is dropped.
     """

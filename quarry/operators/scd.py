@@ -263,3 +263,15 @@ def key_history(dim: DataFrame, spec: DimensionSpec, keys: list[str] | None = No
         .select(spec.key, "version_no", *spec.tracked, "effective_date", "end_date", "is_current")
         .orderBy(spec.key, F.col("effective_date").desc())
     )
+
+
+def change_audit(dim: DataFrame) -> DataFrame:
+    """Per day with a change: versions opened, versions closed, and keys that got their first version.
+
+    A version closes on the day its key's next one opens, so an opened version that closed none is a key's first.
+    """
+    opened = F.struct(F.col("effective_date").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    closed = F.struct(F.col("end_date").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    days = dim.select(F.inline(F.array(opened, closed))).filter("day IS NOT NULL")
+    return days.groupBy("day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")).withColumn(
+        "new_keys", F.col("opened") - F.col("closed"))

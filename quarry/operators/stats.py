@@ -4,16 +4,16 @@ Spark's exact ``median`` keeps every distinct value of a group in one buffer,
 which fails once one group (one environment, one job) holds billions of
 values. ``median_by`` finds the exact median in three steps:
 
-1. a mergeable quantile sketch (``percentile_approx``) gives, per group, two
-   values ``lo`` and ``hi`` whose ranks bracket the middle rank with a margin
-   larger than the sketch's rank error;
-2. one aggregate counts the values below ``lo`` and within the bracket;
-3. only the values inside the bracket (a tiny fraction of the group) are
-   ranked, and the middle one or two are picked.
-
-Groups whose bracket does not contain the middle ranks (never expected within
-the sketch's error bound) are recomputed with Spark's exact ``median``, so the
-answer is always exact.
+1. equal values are counted together, so a group of mostly equal values is a
+   handful of rows;
+2. a mergeable quantile sketch (``percentile_approx``) gives, per group, two
+   values whose ranks bracket the middle rank with a margin larger than the
+   sketch's rank error, and one aggregate counts what lies below and between;
+3. running counts over the distinct values inside the bracket find the middle
+   one or two.
+
+Should a bracket miss the middle ranks, step 3 runs over all distinct values of that
+group, so the answer is always exact.
 """
 
 from __future__ import annotations
@@ -31,30 +31,23 @@ def median_by(df: DataFrame, keys: list[str], value: str, accuracy: int = 10000,
         F.percentile_approx("_v", max(0.0, 0.5 - margin), accuracy).alias("_lo"),
         F.percentile_approx("_v", min(1.0, 0.5 + margin), accuracy).alias("_hi"),
     )
-    joined = vals.join(bounds, keys)
-    counts = joined.groupBy(*keys).agg(
+    counted = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).join(bounds, keys)
+    within = F.col("_v").between(F.col("_lo"), F.col("_hi"))
+    k1, k2 = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    placed = counted.groupBy(*keys).agg(
         F.first("_n").alias("_n"),
-        F.first("_lo").alias("_lo"),
-        F.first("_hi").alias("_hi"),
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
-    )
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    counts = counts.withColumn("_k1", k1).withColumn("_k2", k2).withColumn(
-        "_ok", (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.col("_inside") >= F.col("_k2"))
-    )
-    good = counts.filter("_ok").select(*keys, "_below", "_k1", "_k2", "_lo", "_hi")
-    inside = vals.join(good, keys).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = inside.withColumn("_rank", F.row_number().over(w) + F.col("_below"))
-    picked = (
-        ranked.filter((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
-        .groupBy(*keys)
-        .agg(F.avg(F.when(F.col("_rank") == F.col("_k1"), F.col("_v"))).alias("_m1"),
-             F.avg(F.when(F.col("_rank") == F.col("_k2"), F.col("_v"))).alias("_m2"))
-        .select(*keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(out))
+        F.coalesce(F.sum(F.when(F.col("_v") < F.col("_lo"), F.col("_c"))), F.lit(0)).alias("_below"),
+        F.coalesce(F.sum(F.when(within, F.col("_c"))), F.lit(0)).alias("_inside"),
+    ).select(
+        *keys, k1.alias("_k1"), k2.alias("_k2"), "_below",
+        ((F.col("_below") < k1) & (F.col("_below") + F.col("_inside") >= k2)).alias("_hit"),
     )
-    missed = counts.filter(~F.col("_ok")).select(*keys)
-    fallback = vals.join(missed, keys, "left_semi").groupBy(*keys).agg(F.median("_v").alias(out))
-    return picked.unionByName(fallback)
+    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = F.when(F.col("_hit"), F.col("_below")).otherwise(0) + F.sum("_c").over(w)
+    ranked = counted.join(placed, keys).filter(~F.col("_hit") | within).withColumn("_upto", upto)
+
+    def at(rank: str):
+        here = (F.col(rank) <= F.col("_upto")) & (F.col(rank) > F.col("_upto") - F.col("_c"))
+        return F.max(F.when(here, F.col("_v")))
+
+    return ranked.groupBy(*keys).agg(((at("_k1") + at("_k2")) / 2).alias(out))

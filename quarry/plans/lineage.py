@@ -81,21 +81,17 @@ def table_network_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.contract_views(entities, G.lineage_edges(manifest), G.foreign_key_edges(manifest))
 
 
-def lineage_closure(spark: SparkSession, data_dir: str, seeds: list[tuple[str, str]] | None = None,
+def lineage_closure(spark: SparkSession, data_dir: str, seeds: list[str] | None = None,
                     direction: str = "down") -> DataFrame:
     """Edges inside the downstream or upstream closure of seed nodes.
 
-    ``seeds`` are (project, unique_id) pairs; by default every source node is a
-    seed, giving everything downstream of the sources.
+    ``seeds`` are unique ids, looked up in every project. Without any, all edges are kept.
     """
     nodes = G.model_nodes(_manifest(spark, data_dir))
     edges = G.model_edges(nodes).select("project", "from_id", "to_id")
-    if seeds is None:
-        seed_df = nodes.filter(F.col("resource_type") == "source").select("project", F.col("unique_id").alias("node"))
-    elif not seeds:
+    if not seeds:
         return edges
-    else:
-        seed_df = spark.createDataFrame(list(seeds), "project string, node string")
+    seed_df = nodes.filter(F.col("unique_id").isin(list(seeds))).select("project", F.col("unique_id").alias("node"))
     return G.reachable_edges(edges, seed_df, direction)
 
 
@@ -217,7 +213,8 @@ FROM fk_ f
 WHERE f.from_id <> f.to_id
   AND EXISTS (SELECT 1 FROM kept_ k WHERE k.project = f.project AND k.unique_id = f.from_id)
   AND EXISTS (SELECT 1 FROM kept_ k WHERE k.project = f.project AND k.unique_id = f.to_id)"""
-LINEAGE_CLOSURE_SQL = f"""WITH RECURSIVE {_GRAPH},
+LINEAGE_CLOSURE_SQL = f"WITH {_GRAPH} SELECT project, from_id, to_id FROM g_edges_"
+SOURCE_CLOSURE_SQL = f"""WITH RECURSIVE {_GRAPH},
 reach_(project, node) AS (
   SELECT project, unique_id FROM g_nodes_ WHERE resource_type = 'source'
   UNION

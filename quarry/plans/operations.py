@@ -133,6 +133,12 @@ def job_cost_summary(spark: SparkSession, data_dir: str, rate: float = J.DPU_HOU
     return J.job_cost_summary(_job_runs(spark, data_dir, rate=rate))
 
 
+def job_cost_by_worker_type(spark: SparkSession, data_dir: str, rate: float = J.DPU_HOUR_RATE) -> DataFrame:
+    """What each job costs on each worker type, to compare capacity choices."""
+    raw = _raw(spark, data_dir, "job_runs")
+    return J.job_cost_by_worker_type(J.load_job_runs(raw, rate=rate, extra=("worker_type",)))
+
+
 def _points(spark: SparkSession, data_dir: str, prefix: str = "wh_sess") -> DataFrame:
     return M.load_metric_points(_raw(spark, data_dir, "metric_results"), prefix)
 
@@ -264,7 +270,7 @@ _ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?
 
 
 def _iso_sql(col: str) -> str:
-    t = f"trim({col})"
+    t = col
     return (f"CASE WHEN regexp_matches({t}, '{_ISO}') THEN "
             f"CASE WHEN regexp_matches({t}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN try_cast({t} AS TIMESTAMPTZ) "
             f"ELSE timezone('UTC', try_cast({t} AS TIMESTAMP)) END END")
@@ -276,9 +282,9 @@ JOB_RUNS_CTE = f"""runs AS (
          coalesce(execution_time, 0)::DOUBLE AS execution_time_sec,
          coalesce(max_capacity, number_of_workers::DOUBLE, 0.0) AS dpu_count, error_message,
          coalesce(max_capacity, number_of_workers::DOUBLE, 0.0) * coalesce(execution_time, 0)::DOUBLE / 3600.0 * 0.44
-           AS cost_usd
+           AS cost_usd, worker_type
   FROM (SELECT DISTINCT * FROM job_runs)),
-ok_runs AS (SELECT * FROM runs WHERE start_time IS NOT NULL)"""
+ok_runs AS (SELECT * EXCLUDE (worker_type) FROM runs WHERE start_time IS NOT NULL)"""
 _JR = f"WITH {JOB_RUNS_CTE}"
 
 JOB_RUN_LOAD_SQL = f"{_JR} SELECT * FROM ok_runs"
@@ -296,6 +302,10 @@ FAILED_JOB_RUNS_SQL = f"{_JR} SELECT * FROM ok_runs WHERE status IN ('FAILED', '
 JOB_COST_SUMMARY_SQL = f"""{_JR}
 SELECT job_name, sum(cost_usd) AS total_cost, count(*) AS runs, sum(cost_usd) / count(*) AS avg_cost
 FROM ok_runs GROUP BY job_name"""
+JOB_COST_BY_WORKER_TYPE_SQL = f"""{_JR}
+SELECT worker_type, job_name, count(*) AS runs, sum(dpu_count * execution_time_sec / 3600) AS dpu_hours,
+       sum(cost_usd) AS total_cost, sum(cost_usd) / count(*) AS avg_cost, avg(execution_time_sec) AS avg_run_s
+FROM runs WHERE start_time IS NOT NULL GROUP BY worker_type, job_name"""
 
 _PREFIX = "wh_sess_"
 _SRC = f"CASE WHEN starts_with(job_run_id, '{_PREFIX}') THEN job_run_id ELSE job_name END"

@@ -73,7 +73,14 @@ def recent_records_retention(spark: SparkSession, data_dir: str, now=None) -> Da
 
 def completed_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invocations that reached a run-level status or duration record."""
-    return R.completed_invocations(records(spark, data_dir))
+    return R.ended_invocations(_log(spark, data_dir))
+
+
+def stale_models(spark: SparkSession, data_dir: str, days: int = 7, now=None) -> DataFrame:
+    """Models whose latest successful run is older than ``days`` days: candidates for a broken schedule."""
+    raw = _log(spark, data_dir)
+    now = now if now is not None else latest_log_time(raw)
+    return R.stale_models(R.run_records(raw), now, days)
 
 
 def node_run_status(spark: SparkSession, data_dir: str, now=None, stale_minutes: int = 30,
@@ -461,3 +468,10 @@ oldest_ AS (SELECT min(start_time) AS m FROM records)
 SELECT r.* FROM records r, oldest_ o
 WHERE o.m IS NULL OR NOT (o.m < {_NOW} - INTERVAL 30 MINUTE)
    OR r.start_time IS NULL OR r.start_time >= {_NOW} - INTERVAL 15 MINUTE"""
+
+STALE_MODELS_SQL = f"""WITH {RUN_RECORDS_CTE},
+ok_ AS (SELECT entity, model_name, max(timestamp) AS last_success FROM records
+        WHERE record_type = 'STATUS' AND resource_type = 'model' AND status = 'OK' GROUP BY entity, model_name),
+aged_ AS (SELECT *, epoch_us((SELECT max(ts) FROM log_events)) - epoch_us(last_success) AS age FROM ok_)
+SELECT entity, model_name, last_success, age // 86400000000 AS age_days
+FROM aged_ WHERE age > 7 * 86400000000"""

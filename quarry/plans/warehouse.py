@@ -170,15 +170,17 @@ def customer_change_set(spark: SparkSession, data_dir: str, cutoff=None, as_of=N
     return scd.change_set(source, current, spec, as_of).select(*CHANGE_SET_COLUMNS)
 
 
-def _marts(spark: SparkSession, data_dir: str, reuse_dimensions: bool = False) -> dict[str, DataFrame]:
+def _marts(spark: SparkSession, data_dir: str, reuse: bool = False) -> dict[str, DataFrame]:
     orders = _feed(spark, data_dir, "order_headers")
     items = _feed(spark, data_dir, "order_lines")
     dim_c = customer_dimension(spark, data_dir)
     dim_p = product_dimension(spark, data_dir)
-    if reuse_dimensions:
+    if reuse:
         dim_c, dim_p = materialize(dim_c, "dim_customers"), materialize(dim_p, "dim_products")
     f_orders = W.fact_orders(orders, items, scd.current_rows(dim_c))
     f_items = W.fact_order_items(items, orders, scd.current_rows(dim_p))
+    if reuse:
+        f_orders, f_items = materialize(f_orders, "fact_orders"), materialize(f_items, "fact_order_items")
     return {"dim_customers": dim_c, "dim_products": dim_p, "fact_orders": f_orders, "fact_order_items": f_items}
 
 
@@ -201,6 +203,18 @@ def order_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.order_analysis(orders, items, latest)
 
 
+def order_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per order, whether or not its header has arrived."""
+    return W.order_item_counts(_feed(spark, data_dir, "order_lines"))
+
+
+def dimension_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dimension and day, versions opened and closed and keys first seen, to watch how fast dimensions grow."""
+    dims = {"dim_customers": customer_dimension(spark, data_dir), "dim_products": product_dimension(spark, data_dir)}
+    parts = [scd.change_audit(dim).select(F.lit(name).alias("dimension"), "*") for name, dim in dims.items()]
+    return parts[0].unionByName(parts[1])
+
+
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's total as the sum of price times quantity over its lines, ignoring discounts."""
     return W.order_totals(_feed(spark, data_dir, "order_headers"), _feed(spark, data_dir, "order_lines"))
@@ -214,11 +228,10 @@ def payable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 declared mart checks with failure counts and pass/fail status.
 
-    The two dimensions are built once into the checkpoint folder; the checks
-    and the facts read the written tables instead of rebuilding the type-2
-    history once per check.
+    Dimensions and facts are built once into the checkpoint folder, and the
+    checks read the few columns they need of the written tables.
     """
-    return Q.quality_report(_marts(spark, data_dir, reuse_dimensions=True), Q.MART_CHECKS)
+    return Q.quality_report(_marts(spark, data_dir, reuse=True), Q.MART_CHECKS)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, report_path: str) -> DataFrame:
@@ -519,3 +532,17 @@ UNION ALL
 SELECT {_sk_sql("customer_id || '|' || strftime((SELECT d FROM as_of_), '%Y-%m-%d')")}, customer_id,
        {", ".join(scd.CUSTOMER_DIMENSION.tracked)}, (SELECT d FROM as_of_), NULL::DATE, 'Y', updated_at
 FROM src s WHERE NOT EXISTS (SELECT 1 FROM cur e WHERE e.customer_id = s.customer_id)"""
+
+ORDER_ITEM_COUNTS_SQL = "SELECT order_id, count(*) AS total_items FROM order_lines GROUP BY order_id"
+
+
+def _audit_sql(name: str, history: str) -> str:
+    return f"""SELECT '{name}' AS dimension, effective_date AS day, count(*) AS opened,
+       count(*) FILTER (WHERE NOT first_) AS closed, count(*) FILTER (WHERE first_) AS new_keys
+FROM (WITH {history} SELECT effective_date, effective_date = min(effective_date) OVER (PARTITION BY {name[4:-1]}_id) AS first_ FROM dim)
+GROUP BY effective_date"""
+
+
+DIMENSION_CHANGE_AUDIT_SQL = (
+    f"{_audit_sql('dim_customers', CUSTOMER_HISTORY_SQL)} UNION ALL {_audit_sql('dim_products', PRODUCT_HISTORY_SQL)}"
+)

@@ -11,6 +11,8 @@ so finished or idle keys cost nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 from quarry.operators import runlog as R
 from quarry.operators import runstats as A
 from quarry.operators import scd
-from quarry.sources.schemas import LOG_EVENTS, NODE_RUNS, TABLES
+from quarry.sources.schemas import LOG_EVENTS, TABLES
 from quarry.streaming.store import BatchStore
 
 
@@ -81,7 +83,7 @@ def dedupe_log_stream(spark: SparkSession, source: DataFrame, root: str) -> Data
         # Sequence numbers grow with delivery, so a batch touches few ranges and
         # only those ranges of earlier batches are read.
         fresh = batch.dropDuplicates(["seq"]).withColumn("seq_range", F.floor(F.col("seq") / SEQ_RANGE))
-        seen = store.read(spark, before=batch_id).select("seq_range", "seq")
+        seen = store.read(spark, before=batch_id, like=fresh).select("seq_range", "seq")
         store.write(fresh.join(seen, ["seq_range", "seq"], "left_anti"), batch_id)
         store.commit(spark, batch_id)
 
@@ -104,10 +106,11 @@ def node_status_stream(spark: SparkSession, source: DataFrame, root: str, now, s
 
     Each batch stores its new lines (re-sent copies dropped) and recomputes the
     node runs of the invocations it touched from all of their stored lines.
-    The current table holds, per invocation, the newest recomputation.
+    What is stored are facts; whether an unfinished node still runs is decided
+    when the table is read, so a later ``now`` also reaches runs without new lines.
     """
     lines = BatchStore(f"{root}/lines", _LINE_SCHEMA, bucket="inv_bucket")
-    status = BatchStore(f"{root}/status", NODE_RUNS)
+    status = BatchStore(f"{root}/status", R.NODE_FACTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Copies of a line are identical, so they share an invocation and a bucket:
@@ -117,17 +120,17 @@ def node_status_stream(spark: SparkSession, source: DataFrame, root: str, now, s
             .withColumn("invocation_id", F.get_json_object("message", "$.info.invocation_id"))
             .withColumn("inv_bucket", _bucket("invocation_id"))
         )
-        seen = lines.read(spark, before=batch_id).select("inv_bucket", "seq")
+        seen = lines.read(spark, before=batch_id, like=tagged).select("inv_bucket", "seq")
         lines.write(tagged.join(seen, ["inv_bucket", "seq"], "left_anti"), batch_id)
         touched = tagged.filter(F.col("invocation_id").isNotNull()).select("inv_bucket", "invocation_id").distinct()
-        history = lines.read(spark, include=batch_id).join(touched, ["inv_bucket", "invocation_id"], "left_semi")
-        nodes = R.classify_nodes(R.run_records(history.select(*LOG_EVENTS.fieldNames())), now, stale_minutes)
-        status.write(nodes, batch_id)
+        history = lines.read(spark, include=batch_id, like=touched).join(
+            touched, ["inv_bucket", "invocation_id"], "left_semi")
+        status.write(R.node_facts(R.run_records(history.select(*LOG_EVENTS.fieldNames()))), batch_id)
         lines.commit(spark, batch_id)
         status.commit(spark, batch_id)
 
     _run(source, f"{root}/_checkpoint", handle)
-    return status.latest_by(spark, ["invocation_id"])
+    return R.judge_nodes(status.latest_by(spark, ["invocation_id"]), now, stale_minutes)
 
 
 def alarm_window_stream(spark: SparkSession, source: DataFrame, root: str, watermark: str = "1 hour",
@@ -194,65 +197,35 @@ def customer_snapshot(feed: DataFrame, spec: scd.DimensionSpec = scd.CUSTOMER_DI
     )
 
 
-_DIM_STREAM_SCHEMA = T.StructType([
-    *[f for f in TABLES["customer_feed"].fields if f.name in ("customer_id", *scd.CUSTOMER_DIMENSION.tracked)],
-    T.StructField("effective_date", T.DateType()), T.StructField("versions", T.LongType()),
-])
-
-
-def customer_dimension_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """Keep the customer dimension current while the feed streams in.
+def keep_current(spark: SparkSession, source: DataFrame, root: str, key: str,
+                 build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``build`` over all rows of ``source`` that arrived so far, kept up to date key by key.
 
-    Each batch stores its rows, recomputes the keys it touched from all of
-    their stored rows, and writes those dimension rows as the batch's version
-    before committing it.
+    ``build`` must work on each ``key`` by itself. A batch stores its rows and
+    builds the keys it touches from all of their stored rows, so late rows and the split into batches change nothing.
     """
-    feed_schema = T.StructType([*TABLES["customer_feed"].fields, T.StructField("key_bucket", T.IntegerType())])
-    rows_store = BatchStore(f"{root}/feed", feed_schema, bucket="key_bucket")
-    dim_store = BatchStore(f"{root}/dimension", _DIM_STREAM_SCHEMA)
+    rows = BatchStore(f"{root}/feed", T.StructType([*source.schema.fields, T.StructField("key_bucket", T.IntegerType())]),
+                      bucket="key_bucket")
+    built = BatchStore(f"{root}/dimension", build(spark.createDataFrame([], source.schema)).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("key_bucket", _bucket("customer_id"))
-        rows_store.write(keyed, batch_id)
-        touched = keyed.filter(F.col("updated_at").isNotNull()).select("key_bucket", "customer_id").distinct()
-        history = rows_store.read(spark, include=batch_id).join(touched, ["key_bucket", "customer_id"], "left_semi")
-        dim_store.write(customer_snapshot(history), batch_id)
-        rows_store.commit(spark, batch_id)
-        dim_store.commit(spark, batch_id)
+        keyed = batch.withColumn("key_bucket", _bucket(key))
+        rows.write(keyed, batch_id)
+        touched = keyed.select("key_bucket", key).distinct()
+        history = rows.read(spark, include=batch_id, like=touched).join(touched, ["key_bucket", key], "left_semi")
+        built.write(build(history), batch_id)
+        rows.commit(spark, batch_id)
+        built.commit(spark, batch_id)
 
     _run(source, f"{root}/_checkpoint", handle)
-    return dim_store.latest_by(spark, ["customer_id"]).select(*DIMENSION_STREAM_COLUMNS)
-
+    return built.latest_by(spark, [key])
 
-def stream_scd2(spark: SparkSession, source: DataFrame, root: str, spec: scd.DimensionSpec) -> DataFrame:
-    """Apply each arriving batch of feed rows to a versioned type-2 dimension.
 
-    Every micro-batch applies its daily batches after the dimension's last
-    applied date (rows for dates already applied are late and change nothing),
-    writes the whole new dimension as a new version and publishes it with the
-    batch id. A batch id already published is skipped, so a rerun after a
-    failure changes nothing.
-    """
-    from quarry.sources import versioned
+def customer_dimension_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
+    """Keep the customer dimension's latest rows current while the feed streams in."""
+    return keep_current(spark, source, root, "customer_id", customer_snapshot).select(*DIMENSION_STREAM_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        commits = versioned.read_commits(spark, root)
-        if commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return
-        last = versioned.latest_commit(spark, root)
-        current = None
-        if last is not None:
-            current = versioned.read_version(spark, root, None, last["version"]).select(*spec.columns)
-        if current is None:
-            new_dim = scd.build_history(batch, spec)
-        else:
-            new_dim = scd.apply_batches(current, batch, spec, after=last["applied_through"])
-        through = batch.agg(F.max(F.to_date(spec.updated_col)).alias("d")).first()["d"]
-        if last is not None and last["applied_through"] is not None:
-            through = max(d for d in (through, last["applied_through"]) if d is not None)
-        versioned.write_version(new_dim.select(*spec.columns), root, applied_through=through,
-                                partition_by=["is_current"], batch_id=batch_id)
 
-    _run(source, f"{root}/_checkpoint", handle)
-    last = versioned.latest_commit(spark, root)
-    return versioned.read_version(spark, root, None, last["version"]).select(*spec.columns)
+def stream_scd2(spark: SparkSession, source: DataFrame, root: str, spec: scd.DimensionSpec) -> DataFrame:
+    """Keep a type-2 dimension current while its feed streams in; equals ``build_history`` of all rows so far."""
+    return keep_current(spark, source, root, spec.key, lambda feed: scd.build_history(feed, spec)).select(*spec.columns)

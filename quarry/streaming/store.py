@@ -25,8 +25,7 @@ class BatchStore:
     def __init__(self, root: str, schema: T.StructType, bucket: str | None = None):
         """``bucket`` names an integer column of ``schema`` to partition each batch by.
 
-        Joining later batches on that column lets Spark's dynamic partition
-        pruning read only the buckets a batch touches instead of all history.
+        ``read`` opens only the buckets it is asked for instead of all history.
         """
         self.root = root.rstrip("/")
         self.schema = schema
@@ -61,8 +60,12 @@ class BatchStore:
         except AnalysisException:
             return None
 
-    def read(self, spark: SparkSession, before: int | None = None, include: int | None = None) -> DataFrame:
-        """Rows of committed batches (those before ``before`` if given), plus batch ``include``."""
+    def read(self, spark: SparkSession, before: int | None = None, include: int | None = None,
+             like: DataFrame | None = None) -> DataFrame:
+        """Rows of committed batches (those before ``before`` if given), plus batch ``include``.
+
+        With ``like``, only the buckets that its rows fall into are read.
+        """
         fields = [f for f in self.schema.fields if f.name != self.bucket]
         if self.bucket:
             fields.append(self.schema[self.bucket])
@@ -71,13 +74,15 @@ class BatchStore:
             rows = spark.read.schema(full).option("basePath", self.data_path).parquet(self.data_path)
         except AnalysisException:
             return spark.createDataFrame([], full)
+        if like is not None:
+            rows = rows.filter(F.col(self.bucket).isin([r[0] for r in like.select(self.bucket).distinct().collect()]))
         done = self.committed(spark)
         ids = done if done is not None else spark.createDataFrame([], COMMIT_SCHEMA)
         if before is not None:
             ids = ids.filter(F.col("batch_id") < before)
         if include is not None:
             ids = ids.unionByName(spark.createDataFrame([(include,)], COMMIT_SCHEMA))
-        return rows.join(F.broadcast(ids.distinct()), "batch_id", "left_semi")
+        return rows.join(ids.distinct(), "batch_id", "left_semi")
 
     def latest_by(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """Merge-on-read: for each key, the rows of the newest committed batch that wrote it."""

@@ -38,6 +38,11 @@ def test_matches_sql(spark, duck, data_dir, name, sql):
     assert_same(getattr(P, name)(spark, data_dir), duck, sql)
 
 
+def test_closure_of_all_sources_matches_sql(spark, duck, data_dir):
+    ids = [r[0] for r in duck.sql("SELECT DISTINCT unique_id FROM manifest_nodes WHERE resource_type = 'source'").fetchall()]
+    assert_same(P.lineage_closure(spark, data_dir, seeds=ids), duck, P.SOURCE_CLOSURE_SQL)
+
+
 def _edges(spark, pairs):
     return spark.createDataFrame([("p", a, b) for a, b in pairs], "project string, from_id string, to_id string")
 

@@ -34,6 +34,7 @@ ORACLES = [
     ("job_duration_stats", P.JOB_DURATION_STATS_SQL),
     ("failed_job_runs", P.FAILED_JOB_RUNS_SQL),
     ("job_cost_summary", P.JOB_COST_SUMMARY_SQL),
+    ("job_cost_by_worker_type", P.JOB_COST_BY_WORKER_TYPE_SQL),
     ("metric_point_load", P.METRIC_POINT_LOAD_SQL),
     ("metric_catalog_enrich", P.METRIC_CATALOG_ENRICH_SQL),
     ("metric_sessions", P.METRIC_SESSIONS_SQL),
@@ -103,10 +104,8 @@ def test_nearest_match_equals_brute_force(spark):
     right += [("f", base, 1.0)]
     ldf = spark.createDataFrame(left + [("g", base, 9.0)], "entity string, timestamp timestamp, average double")
     rdf = spark.createDataFrame(right, "entity string, timestamp timestamp, average double")
-    for hot_rows in (None, 0):
-        # hot_rows=0 forces the bucketed path that very large keys take.
-        matched = asof_nearest(ldf, rdf, ["entity"], "timestamp", "average", "needed", bucket_seconds=600,
-                               hot_rows=hot_rows)
+    for bucket_seconds in (None, 600):
+        matched = asof_nearest(ldf, rdf, ["entity"], "timestamp", "average", "needed", bucket_seconds=bucket_seconds)
         got = {(r["entity"], r["timestamp"], r["average"]): r["needed"] for r in matched.collect()}
         for ent, t, v in left:
             cands = [(abs((rt - t).total_seconds()), rt, rv) for e, rt, rv in right if e == ent]
@@ -121,8 +120,8 @@ def test_bucketed_carry_equals_single_window(spark):
     rows = [(k, i, rnd.choice([None, None, float(i)])) for k in ("a", "b") for i in range(300)]
     df = spark.createDataFrame(rows, "k string, pos int, v double")
     plain = carry_last(df, ["k"], ["pos"], "v", "out", bucket=None)
-    split = carry_last(df, ["k"], ["pos"], "v", "out", bucket=F.floor(F.col("pos") / 17), hot_rows=0)
-    back = carry_last(df, ["k"], ["pos"], "v", "out", bucket=F.floor(F.col("pos") / 17), hot_rows=0,
+    split = carry_last(df, ["k"], ["pos"], "v", "out", bucket=F.floor(F.col("pos") / 17))
+    back = carry_last(df, ["k"], ["pos"], "v", "out", bucket=F.floor(F.col("pos") / 17),
                       descending=True)
     back_plain = carry_last(df, ["k"], ["pos"], "v", "out", descending=True)
 
@@ -160,8 +159,8 @@ def test_session_cost_example(spark):
 
 def test_null_keys_form_one_group(spark):
     df = spark.createDataFrame([(None, i, float(i) if i % 3 == 0 else None) for i in range(9)], "k string, pos int, v double")
-    for hot_rows in (None, 0):
-        out = carry_last(df, ["k"], ["pos"], "v", "out", bucket=F.floor(F.col("pos") / 2), hot_rows=hot_rows)
+    for bucket in (None, F.floor(F.col("pos") / 2)):
+        out = carry_last(df, ["k"], ["pos"], "v", "out", bucket=bucket)
         assert [r["out"] for r in out.orderBy("pos").collect()] == [0, 0, 0, 3, 3, 3, 6, 6, 6]
     kept = M.prefer_rows(df, F.col("pos") > 6, ["k"])
     assert sorted(r["pos"] for r in kept.collect()) == [7, 8]

@@ -36,6 +36,7 @@ ORACLES = [
     ("run_config_effective", P.RUN_CONFIG_EFFECTIVE_SQL),
     ("run_metrics_publish", P.RUN_METRICS_PUBLISH_SQL),
     ("threshold_alarms", P.THRESHOLD_ALARMS_SQL),
+    ("stale_models", P.STALE_MODELS_SQL),
 ]
 
 

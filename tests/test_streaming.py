@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -115,3 +116,25 @@ def test_streams_read_a_table_stored_as_a_folder(spark, small_dir, workdir):
         whole, parts = query(spark, small_dir), query(spark, workdir)
         assert whole.count() > 0
         assert rows_of_spark(parts) == rows_of_spark(whole)
+
+
+def test_stream_scd2_keeps_rows_of_a_day_that_arrives_in_parts(spark, data_dir, workdir):
+    from quarry.operators import scd
+    from quarry.streaming import jobs as SJ
+
+    files = _split(spark, data_dir, "customer_feed", workdir, parts=3, seed=4)
+    landing = f"{workdir}/landing"
+    feed = spark.read.parquet(f"{data_dir}/customer_feed.parquet")
+    for f in files:
+        _arrive([f], landing)
+        dim = SJ.stream_scd2(spark, spark.readStream.schema(feed.schema).parquet(landing), f"{workdir}/scd",
+                             scd.CUSTOMER_DIMENSION)
+    assert rows_of_spark(dim) == rows_of_spark(scd.build_history(feed, scd.CUSTOMER_DIMENSION))
+
+
+def test_node_status_after_a_restart_is_as_of_the_new_time(spark, small_dir, workdir):
+    raw = spark.read.parquet(f"{small_dir}/log_events.parquet")
+    first = RP.latest_log_time(raw)
+    for now in (first - dt.timedelta(days=30), first + dt.timedelta(days=1)):
+        streamed = S.node_status_stream(spark, small_dir, root=f"{workdir}/status", now=now)
+        assert rows_of_spark(streamed) == rows_of_spark(R.classify_nodes(R.run_records(raw), now))

@@ -18,6 +18,8 @@ from quarry.sources.schemas import CUSTOMER_FEED
 @pytest.mark.parametrize("name,sql", [
     ("order_totals", P.ORDER_TOTALS_SQL),
     ("payable_orders", P.PAYABLE_ORDERS_SQL),
+    ("order_item_counts", P.ORDER_ITEM_COUNTS_SQL),
+    ("dimension_change_audit", P.DIMENSION_CHANGE_AUDIT_SQL),
     ("order_analysis", P.ORDER_ANALYSIS_SQL),
     ("current_customers", P.CURRENT_CUSTOMERS_SQL),
     ("customer_dimension", P.CUSTOMER_DIMENSION_SQL),
