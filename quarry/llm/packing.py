@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -116,6 +116,15 @@ def pack(pieces: list[int], open_windows: OpenWindows, new: Iterator[int]) -> li
 
 _encoders: dict[int, Encoder] = {}
 
+
+def _kept_encoder(name: int, sent: Broadcast) -> Encoder:
+    """The encoder of a vocabulary, built once in each Python worker."""
+    if name not in _encoders:
+        _encoders.clear()
+        _encoders[name] = Encoder(sent.value)
+    return _encoders[name]
+
+
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -145,10 +154,7 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _encoders:
-            _encoders.clear()
-            _encoders[name] = Encoder(sent.value)
-        encoder, windows = _encoders[name], OpenWindows(length)
+        encoder, windows = _kept_encoder(name, sent), OpenWindows(length)
         new = iter(range(TaskContext.get().partitionId() << 40, 1 << 62))
         for batch in batches:
             rows, rest = [], []
