@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import ahocorasick
 import pandas as pd
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +92,14 @@ def words(text: str) -> list[str]:
 _counters: dict[str, TokenCounter] = {}
 
 
+def _kept_counter(name: str, sent: Broadcast, byte_fallback: bool) -> TokenCounter:
+    """The counter of a vocabulary, built once in each Python worker."""
+    if name not in _counters:
+        _counters.clear()
+        _counters[name] = TokenCounter(sent.value, byte_fallback)
+    return _counters[name]
+
+
 def count_tokens(
     docs: DataFrame, vocabulary: dict[str, float], text_col: str = "text", byte_fallback: bool = True, out: str = "n_tokens"
 ) -> DataFrame:
@@ -105,11 +114,9 @@ def count_tokens(
 
     @F.pandas_udf("long")
     def count(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if name not in _counters:
-            _counters.clear()
-            _counters[name] = TokenCounter(sent.value, byte_fallback)
+        counter = _kept_counter(name, sent, byte_fallback)
         for texts in parts:
-            yield texts.map(_counters[name].text).astype("int64")
+            yield texts.map(counter.text).astype("int64")
 
     return docs.withColumn(out, count(F.col(text_col)))
 
