@@ -96,7 +96,7 @@ def _similar(percent: int):
 def _cross_links(percent: int):
     """Links between the components of one bucket, from its rows (side, id, component, shingles).
 
-    Each row of side 0 is compared with all rows of other components. A component that it joined is not tried again.
+    Each row of side 0 is compared with all rows of other components, on both sides. A component that it joined is not tried again.
     """
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
@@ -175,7 +175,7 @@ def near_duplicate_groups(
     Documents with equal sets are first joined to one representative. Signatures fall into 25 bands of 5 slots (a link at
     85 % is missed with a chance below one in a million), and all members of a
     bucket are checked against its first, on their full sets. What then still lies in different components of a bucket is checked
-    within it, in blocks of bounded size: only links leave a block, never its pairs.
+    within it, in blocks of bounded size, where the largest component is held only against the rest: only links leave a block, never its pairs.
     """
     base = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(
@@ -209,16 +209,27 @@ def near_duplicate_groups(
     )
     known = components(links)
     placed = members.filter("size > 2").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    n = F.ceil(F.col("size") / GROUP_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("id"), n).cast("int")
-    # Every pair of blocks meets once: the block on side 0 and the other on side 1.
+    # The largest component of a bucket needs no comparison within itself: its blocks only meet those of the other rows.
+    blocks = (
+        placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
+        .filter("main.n < size")
+        .select(
+            "key", F.col("main.component").alias("main"),
+            F.ceil(F.col("main.n") / GROUP_ROWS).cast("int").alias("n_main"),
+            F.ceil((F.col("size") - F.col("main.n")) / GROUP_ROWS).cast("int").alias("n_other"),
+        )
+    )
+    in_main, draw = F.col("component") == F.col("main"), F.xxhash64("id")
+    own = F.when(in_main, F.col("n_other") + F.pmod(draw, "n_main")).otherwise(F.pmod(draw, "n_other")).cast("int")
+    last = F.col("n_other") - 1 + F.when(in_main, 0).otherwise(F.col("n_main"))
+    # Every pair of blocks meets once: the lower block on side 0 and the other on side 1.
     meets = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), F.when(own <= other, 0).otherwise(1).alias("side")),
+        F.filter(F.sequence(F.lit(0), last), lambda other: other != own),
+        lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), F.when(own < other, 0).otherwise(1).alias("side")),
     )
     rest = (
-        placed.join(mixed, "key", "left_semi")
+        placed.select("key", "id", "component").join(blocks, "key")
         .select("key", "id", "component", F.explode(meets).alias("m"))
         .join(shingles, "id")
         .select("key", "m.*", "id", "component", "shingles")

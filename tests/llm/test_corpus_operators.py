@@ -96,8 +96,9 @@ def groups_by_brute_force(texts, size, percent):
     return group
 
 
-@pytest.mark.parametrize("size,percent", [(3, 85), (5, 80)])
-def test_near_duplicates_match_brute_force(spark, size, percent):
+@pytest.mark.parametrize("size,percent,block", [(3, 85, 512), (5, 80, 4)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr("quarry.llm.near_duplicates.GROUP_ROWS", block)
     rng = np.random.default_rng(size)
     vocabulary = [f"w{i}" for i in range(1000)]
     texts = [None, "", " \n", "one", "One", "two words", "two words"]
