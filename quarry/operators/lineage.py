@@ -3,10 +3,9 @@
 Graphs are node and edge DataFrames keyed by ``project``, so one job handles
 any number of projects. Reachability is computed by frontier loops: each round
 is one join of the frontier with the edges, an anti-join with what was already
-visited, and a checkpoint that cuts the plan's lineage. A round carries only
+visited, and a write of what is new, which cuts the plan's lineage. A round carries only
 (origin, frontier node) pairs, never whole paths, and the loop ends when the
-frontier is empty, so cycles terminate. A loop that would exceed its round cap
-raises instead of returning a partial answer.
+frontier is empty, so cycles terminate.
 """
 
 from __future__ import annotations
@@ -14,16 +13,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import scratch_path
 
 EDGE_COLUMNS = ["project", "kind", "from_id", "from_column", "to_id", "to_column"]
 LINEAGE_PARENT_TYPES = ("model", "snapshot", "seed")
 GRAPH_NODE_TYPES = ("model", "seed", "snapshot", "source")
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Write a loop state to the shared checkpoint folder so plans stay small across rounds."""
-    return materialize(df, "graph_round")
+class Rounds:
+    """What a graph loop has found so far, in the shared checkpoint folder. Each round writes only its new rows."""
+
+    def __init__(self, first: DataFrame) -> None:
+        self.spark, self.schema, self.count = first.sparkSession, first.schema, 0
+        self.path = scratch_path(self.spark, "graph_rounds")
+        self.latest = self.add(first)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write the rows of one round and return them."""
+        path = f"{self.path}/round={self.count}"
+        rows.write.parquet(path)
+        self.count += 1
+        self.latest = self.spark.read.schema(self.schema).parquet(path)
+        return self.latest
+
+    def all(self) -> DataFrame:
+        """The rows of all rounds."""
+        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
 
 def catalog_entities(catalog: DataFrame) -> DataFrame:
@@ -160,33 +175,19 @@ def contract_to_kept(edges: DataFrame, kept: DataFrame) -> DataFrame:
     e = edges.select("project", "from_id", "to_id").distinct()
     kept_ids = kept.select("project", F.col("unique_id").alias("node")).distinct().withColumn("_kept", F.lit(True))
     start = e.join(kept_ids.withColumnRenamed("node", "from_id").drop("_kept"), ["project", "from_id"], "left_semi")
-    frontier = start.select("project", F.col("from_id").alias("origin"), F.col("to_id").alias("node")).distinct()
-    frontier = frontier.join(kept_ids, ["project", "node"], "left")
-    links = frontier.filter("_kept").select("project", "origin", "node")
-    walk = _cut(frontier.filter(F.col("_kept").isNull()).select("project", "origin", "node"))
-    visited = walk
-    found = [links]
-    while walk.limit(1).count() > 0:
+    first = start.select("project", F.col("from_id").alias("origin"), F.col("to_id").alias("node")).distinct()
+    rounds = Rounds(first.join(kept_ids, ["project", "node"], "left").select("project", "origin", "node", "_kept"))
+    while not rounds.latest.isEmpty():
         step = (
-            walk.join(e.withColumnRenamed("from_id", "node"), ["project", "node"])
+            rounds.latest.filter(F.col("_kept").isNull())
+            .join(e.withColumnRenamed("from_id", "node"), ["project", "node"])
             .select("project", "origin", F.col("to_id").alias("node"))
             .distinct()
-            .join(kept_ids, ["project", "node"], "left")
+            .join(rounds.all(), ["project", "origin", "node"], "left_anti")
         )
-        step = _cut(step)
-        found.append(step.filter("_kept").select("project", "origin", "node"))
-        walk = step.filter(F.col("_kept").isNull()).select("project", "origin", "node").join(
-            visited, ["project", "origin", "node"], "left_anti")
-        walk = _cut(walk)
-        visited = _cut(visited.unionByName(walk))
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return (
-        out.filter(F.col("origin") != F.col("node"))
-        .select("project", F.col("origin").alias("from_id"), F.col("node").alias("to_id"))
-        .distinct()
-    )
+        rounds.add(step.join(kept_ids, ["project", "node"], "left").select("project", "origin", "node", "_kept"))
+    return rounds.all().filter(F.col("_kept") & (F.col("origin") != F.col("node"))).select(
+        "project", F.col("origin").alias("from_id"), F.col("node").alias("to_id"))
 
 
 def contract_views(entities: DataFrame, lineage: DataFrame, foreign_keys: DataFrame) -> DataFrame:
@@ -218,13 +219,11 @@ def closure(edges: DataFrame, seeds: DataFrame, direction: str = "down") -> Data
         raise ValueError("direction must be 'down' or 'up'")
     src, dst = ("from_id", "to_id") if direction == "down" else ("to_id", "from_id")
     step_edges = edges.select("project", F.col(src).alias("node"), F.col(dst).alias("next")).distinct()
-    reached = _cut(seeds.select("project", "node").distinct())
-    frontier = reached
-    while frontier.limit(1).count() > 0:
-        nxt = frontier.join(step_edges, ["project", "node"]).select("project", F.col("next").alias("node")).distinct()
-        frontier = _cut(nxt.join(reached, ["project", "node"], "left_anti"))
-        reached = _cut(reached.unionByName(frontier))
-    return reached
+    rounds = Rounds(seeds.select("project", "node").distinct())
+    while not rounds.latest.isEmpty():
+        found = rounds.latest.join(step_edges, ["project", "node"]).select("project", F.col("next").alias("node")).distinct()
+        rounds.add(found.join(rounds.all(), ["project", "node"], "left_anti"))
+    return rounds.all()
 
 
 def reachable_edges(edges: DataFrame, seeds: DataFrame | None, direction: str = "down") -> DataFrame:

@@ -1,15 +1,16 @@
 """Declared data checks on tables; each check's offending rows and a report of all checks.
 
-A check passes when it finds no offending rows. The report evaluates every
-check as one single-row aggregate and unions them, so all checks of a build
-run as one Spark job with shared scans.
+A check passes when it finds no offending rows. The report evaluates all checks
+that look at single rows of a table in one pass over it; checks for repeated
+values and missing parents are one aggregate each.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -53,39 +54,47 @@ class Check:
         return self.name or self.kind
 
 
-def failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
-    """A one-row frame with the failure count of one check.
+def _result(check: Check, count: Column) -> list[Column]:
+    return [
+        F.lit(check.model).alias("model"),
+        F.lit(check.check_name).alias("check_name"),
+        F.lit(check.column).alias("column_name"),
+        count.cast("bigint").alias("failures"),
+    ]
+
+
+def row_failures(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Offending rows of every ``not_null`` and ``accepted_values`` check of one table, counted in one pass."""
+    results = []
+    for check in checks:
+        c = F.col(check.column)
+        offends = c.isNull() if check.kind == "not_null" else c.isNotNull() & ~c.isin(list(check.values))
+        results.append(F.struct(*_result(check, F.count_if(offends))))
+    return df.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
-    ``unique`` counts distinct duplicated values; the others count rows.
-    """
-    df = tables[check.model]
-    c = F.col(check.column)
+
+def set_failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct repeated values of a ``unique`` check, or rows without a parent of a ``relationships`` check."""
     if check.kind == "unique":
-        counted = check_unique(df, check.column).agg(F.count(F.lit(1)).alias("failures"))
-    elif check.kind == "not_null":
-        counted = df.agg(F.count_if(c.isNull()).alias("failures"))
-    elif check.kind == "accepted_values":
-        counted = df.agg(F.count_if(c.isNotNull() & ~c.isin(list(check.values))).alias("failures"))
+        offending = check_unique(tables[check.model], check.column)
     elif check.kind == "relationships":
-        counted = check_relationships(df, check.column, tables[check.parent], check.parent_field).agg(
-            F.count(F.lit(1)).alias("failures")
-        )
+        offending = check_relationships(tables[check.model], check.column, tables[check.parent], check.parent_field)
     else:
         raise ValueError(f"unknown check kind {check.kind!r}")
-    return counted.select(
-        F.lit(check.model).alias("model"),
-        F.lit(check.check_name).alias("check_name"),
-        F.lit(check.column).alias("column_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
+    return offending.agg(F.count(F.lit(1)).alias("n")).select(*_result(check, F.col("n")))
 
 
 def quality_report(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """One row per declared check: model, check, column, failure count and pass/fail status."""
-    parts = [failures(ch, tables) for ch in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    of_rows: dict[str, list[Check]] = {}
+    parts = []
+    for check in checks:
+        if check.kind in ("not_null", "accepted_values"):
+            of_rows.setdefault(check.model, []).append(check)
+        else:
+            parts.append(set_failures(check, tables))
+    parts += [row_failures(tables[model], found) for model, found in of_rows.items()]
+    out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")))
 
 

@@ -170,28 +170,36 @@ def customer_change_set(spark: SparkSession, data_dir: str, cutoff=None, as_of=N
     return scd.change_set(source, current, spec, as_of).select(*CHANGE_SET_COLUMNS)
 
 
-def _marts(spark: SparkSession, data_dir: str, reuse: bool = False) -> dict[str, DataFrame]:
+def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The two dimensions and the two facts, each built once into the checkpoint folder."""
     orders = _feed(spark, data_dir, "order_headers")
     items = _feed(spark, data_dir, "order_lines")
-    dim_c = customer_dimension(spark, data_dir)
-    dim_p = product_dimension(spark, data_dir)
-    if reuse:
-        dim_c, dim_p = materialize(dim_c, "dim_customers"), materialize(dim_p, "dim_products")
-    f_orders = W.fact_orders(orders, items, scd.current_rows(dim_c))
-    f_items = W.fact_order_items(items, orders, scd.current_rows(dim_p))
-    if reuse:
-        f_orders, f_items = materialize(f_orders, "fact_orders"), materialize(f_items, "fact_order_items")
-    return {"dim_customers": dim_c, "dim_products": dim_p, "fact_orders": f_orders, "fact_order_items": f_items}
+    dim_c = materialize(customer_dimension(spark, data_dir), "dim_customers")
+    dim_p = materialize(product_dimension(spark, data_dir), "dim_products")
+    return {
+        "dim_customers": dim_c,
+        "dim_products": dim_p,
+        "fact_orders": materialize(W.fact_orders(orders, items, scd.current_rows(dim_c)), "fact_orders"),
+        "fact_order_items": materialize(W.fact_order_items(items, orders, scd.current_rows(dim_p)), "fact_order_items"),
+    }
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order fact: every order row with the current customer key and its line count."""
-    return _marts(spark, data_dir)["fact_orders"]
+    """Order fact: every order row with the current customer key and its line count.
+
+    The current keys are written first. A join with a table that was just aggregated by the same
+    key has no shuffle on that side, and then Spark can't split a customer with very many orders.
+    """
+    current = scd.current_rows(customer_dimension(spark, data_dir)).select("customer_id", "customer_sk")
+    return W.fact_orders(_feed(spark, data_dir, "order_headers"), _feed(spark, data_dir, "order_lines"),
+                         materialize(current, "current_customers"))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-line fact: every line with its order key and the current product key."""
-    return _marts(spark, data_dir)["fact_order_items"]
+    """Order-line fact: every line with its order key and the current product key, written first as for orders."""
+    current = scd.current_rows(product_dimension(spark, data_dir)).select("product_id", "product_sk")
+    return W.fact_order_items(_feed(spark, data_dir, "order_lines"), _feed(spark, data_dir, "order_headers"),
+                              materialize(current, "current_products"))
 
 
 def order_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,8 +207,8 @@ def order_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _feed(spark, data_dir, "order_headers")
     items = _feed(spark, data_dir, "order_lines")
     feed = _feed(spark, data_dir, "customer_feed").select(*CUSTOMER_ATTRIBUTES)
-    latest = scd.latest_rows(feed, scd.CUSTOMER_DIMENSION)
-    return W.order_analysis(orders, items, latest)
+    latest = scd.latest_rows(feed, scd.CUSTOMER_DIMENSION).select("customer_id", "first_name", "last_name")
+    return W.order_analysis(orders, items, materialize(latest, "current_customers"))
 
 
 def order_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +239,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Dimensions and facts are built once into the checkpoint folder, and the
     checks read the few columns they need of the written tables.
     """
-    return Q.quality_report(_marts(spark, data_dir, reuse=True), Q.MART_CHECKS)
+    return Q.quality_report(_marts(spark, data_dir), Q.MART_CHECKS)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, report_path: str) -> DataFrame:

@@ -122,6 +122,41 @@ def test_facts_keep_every_row(spark, data_dir):
     assert P.fact_order_items(spark, data_dir).count() == lines.count()
 
 
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+@pytest.mark.parametrize("query,keeps", [(P.fact_orders, "every order"), (P.order_analysis, "known customers")])
+def test_orders_of_one_large_customer_are_split(spark, data_dir, workdir, query, keeps):
+    # Made up for the test: one customer placed nine of ten orders.
+    for name in ("customer_feed", "order_lines"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").write.parquet(f"{workdir}/{name}.parquet")
+    orders = spark.read.parquet(f"{data_dir}/order_headers.parquet")
+    large = orders.first()["customer_id"]
+    hot = F.pmod(F.xxhash64("order_id"), F.lit(10)) > 0
+    orders.withColumn("customer_id", F.when(hot, large).otherwise(F.col("customer_id"))).repartition(8).write.parquet(
+        f"{workdir}/order_headers.parquet")
+    expected = spark.read.parquet(f"{workdir}/order_headers.parquet")
+    if keeps == "known customers":
+        expected = expected.join(spark.read.parquet(f"{workdir}/customer_feed.parquet"), "customer_id", "left_semi")
+    expected = expected.count()
+    before = {key: spark.conf.get(key, None) for key in SPLIT_EARLY}
+    try:
+        for key, value in SPLIT_EARLY.items():
+            spark.conf.set(key, value)
+        found = query(spark, workdir)
+        assert len(found.collect()) == expected
+        assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_one_current_version_per_key(spark, data_dir):
     dim = P.customer_dimension(spark, data_dir)
     per_key = dim.groupBy("customer_id").agg(F.count_if(F.col("is_current") == "Y").alias("n"))
@@ -155,6 +190,31 @@ def test_quality_checks_find_offending_rows(spark):
     assert Q.check_relationships(df, "k", parent, "k").count() == 1
 
 
+def test_report_counts_every_kind_of_check(spark):
+    tables = {
+        "m": spark.createDataFrame([(1, "Y"), (1, "N"), (None, "X"), (2, None)], "k int, flag string"),
+        "p": spark.createDataFrame([(1,)], "k int"),
+    }
+    checks = [Q.Check("m", "unique", "k"), Q.Check("m", "not_null", "k"), Q.Check("p", "not_null", "k"),
+              Q.Check("m", "accepted_values", "flag", values=("Y", "N")),
+              Q.Check("m", "relationships", "k", parent="p", parent_field="k")]
+    found = {(r["model"], r["check_name"]): (r["failures"], r["status"]) for r in Q.quality_report(tables, checks).collect()}
+    assert found == {("m", "unique"): (1, "fail"), ("m", "not_null"): (1, "fail"), ("p", "not_null"): (0, "pass"),
+                     ("m", "accepted_values"): (1, "fail"), ("m", "relationships"): (1, "fail")}
+
+
+def test_failing_checks_stop_the_run_after_the_report(spark, data_dir, workdir):
+    # Made up for the test: a product without an id.
+    for name in ("customer_feed", "order_lines", "order_headers", "product_feed"):
+        feed = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        if name == "product_feed":
+            feed = feed.withColumn("product_id", F.when(F.col("product_id") != feed.first()["product_id"], F.col("product_id")))
+        feed.write.parquet(f"{workdir}/{name}.parquet")
+    with pytest.raises(Q.QualityCheckFailed):
+        P.quality_gate(spark, workdir, f"{workdir}/report")
+    assert spark.read.parquet(f"{workdir}/report").filter("status = 'fail'").count() > 0
+
+
 def test_ingest_quarantines_and_is_idempotent(spark, data_dir, workdir):
     first = {r["source_table"]: r for r in P.source_feed_ingest(spark, data_dir, root=workdir).collect()}
     lines = spark.read.parquet(f"{data_dir}/order_lines.parquet").count()
