@@ -16,12 +16,12 @@ from quarry.operators import runlog as R
 from quarry.operators import runstats as A
 from quarry.session import scratch_path, use_utc
 from quarry.sources.sinks import write_csv
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_log_events, read_table
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+def _log(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "log_events")
+    return read_log_events(spark, data_dir, since, until, codes=None)
 
 
 def latest_log_time(raw: DataFrame):
@@ -29,8 +29,9 @@ def latest_log_time(raw: DataFrame):
     return raw.agg(F.max("ts").alias("now")).first()["now"]
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.run_records(_log(spark, data_dir))
+def records(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFrame:
+    """Run records of the lines exported from ``since`` to ``until``; the scan skips files outside these bounds."""
+    return R.run_records(_log(spark, data_dir, since, until))
 
 
 def _nodes(spark: SparkSession, data_dir: str, now=None, stale_minutes: int = 30, include_tests: bool = False,
@@ -41,21 +42,21 @@ def _nodes(spark: SparkSession, data_dir: str, now=None, stale_minutes: int = 30
                             include_tests=include_tests, tests_only=tests_only)
 
 
-def run_log_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raw run-log lines to typed run records; optionally also written as headered CSV."""
-    out = records(spark, data_dir)
+def run_log_extract(spark: SparkSession, data_dir: str, output: str | None = None, since=None, until=None) -> DataFrame:
+    """Raw run-log lines, all or those of a time range, to typed run records; optionally also written as headered CSV."""
+    out = records(spark, data_dir, since, until)
     if output is not None:
         write_csv(out, output)
     return out
 
 
-def run_log_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_log_export(spark: SparkSession, data_dir: str, output: str | None = None, since=None, until=None) -> DataFrame:
     """Run records written as headered UTF-8 CSV (to a new folder unless one is given), read back."""
     from quarry.sources.sinks import read_csv
     from quarry.sources.schemas import RUN_RECORDS
 
     output = output or scratch_path(spark, "run_records_csv")
-    write_csv(records(spark, data_dir), output)
+    write_csv(records(spark, data_dir, since, until), output)
     return read_csv(spark, output, RUN_RECORDS)
 
 

@@ -45,6 +45,15 @@ def test_matches_sql(spark, duck, data_dir, name, sql):
     assert_same(getattr(P, name)(spark, data_dir), duck, sql)
 
 
+def test_extract_of_a_time_range_reads_only_its_lines(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/log_events.parquet")
+    since, until = lines.selectExpr("percentile_approx(ts, 0.4)", "percentile_approx(ts, 0.6)").first()
+    found = P.run_log_extract(spark, data_dir, since=since, until=until)
+    expected = R.run_records(lines.filter(lines.ts.between(since, until)))
+    assert 0 < found.count() < P.run_log_extract(spark, data_dir).count()
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 INV = "11111111-2222-3333-4444-555555555555"
 
 
