@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, data_dir), where ``docs`` has the columns of ``documents``
-and ``data_dir`` is the folder of input tables, and returns the documents it keeps. The last returns the packed pieces.
+and ``data_dir`` is the folder of input tables, and returns the documents it keeps. Mixing adds
+their ``position`` in the mixture, which packing follows. The last stage returns the packed pieces.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.language_model import judge_fluency, trusted_ids
 from quarry.llm.lines import drop_shared_lines
-from quarry.llm.mixing import mix_sources, root_shares
+from quarry.llm.mixing import in_order, mix_sources, root_shares
 from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.packing import pack_documents, read_byte_pairs
 from quarry.session import materialize
@@ -36,13 +37,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, in an order that gives each source the weight of the root of its size throughout."""
-    return mix_sources(docs, root_shares(docs)).select(docs.columns)
+    """All documents, with a ``position`` in an order that gives each source the weight of the root of its size throughout."""
+    return mix_sources(docs, root_shares(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of all documents, placed in sequences of 1024 tokens."""
-    return pack_documents(docs, read_byte_pairs(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"))
+    """The token ids of all documents, placed in sequences of 1024 tokens that follow the documents' ``position``."""
+    ordered = in_order(docs.select("doc_id", "text", "position"))
+    return pack_documents(ordered, read_byte_pairs(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"))
 
 
 def in_small_batches(stage):

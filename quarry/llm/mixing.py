@@ -65,6 +65,19 @@ def root_shares(docs: DataFrame, source_col: str = "source", named: int = 64, sc
     return {s: max(1, round(scale * r / sum(roots.values()))) for s, r in roots.items()}
 
 
+def in_order(rows: DataFrame, end: int | None = None) -> DataFrame:
+    """``rows`` by rising ``position``, over partitions that follow one another.
+
+    Positions lie from 0 to below ``end`` (found from the rows if it is missing). Files do not
+    keep this order when they are read: Spark deals them to partitions by size.
+    """
+    if end is None:
+        end = (rows.agg(F.max("position")).first()[0] or 0) + 1
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.expr(f"int(position * {n} div {max(1, end)})")
+    return rows.repartitionById(n, part).sortWithinPartitions("position")
+
+
 def mix_sources(
     docs: DataFrame,
     shares: dict[str, int],
@@ -105,13 +118,8 @@ def mix_sources(
     placed = ranked.join(
         F.broadcast(turns), (ranked.source == turns.source) & F.expr("block >= first AND block < end")
     ).withColumn("position", slot * block_rows + F.col("rank") % block_rows)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = F.expr(f"int(position * {n} div {max(1, sum(blocks.values()) * block_rows)})")
-    return (
-        placed.select("row", "position")
-        .repartitionById(n, part)
-        .sortWithinPartitions("position")
-        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "position"], "position")
+    return in_order(placed.select("row", "position"), sum(blocks.values()) * block_rows).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c != "position"], "position"
     )
 
 

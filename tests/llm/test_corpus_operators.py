@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm.lines import SHARED_LINE_REMOVAL_SQL, drop_shared_lines, shared_line_removal
 from quarry.llm.mixing import fair_slots, mix_sources, schedule
 from quarry.llm.near_duplicates import components, near_duplicate_groups
@@ -16,6 +17,7 @@ from quarry.llm.passages import drop_repeated_passages
 from quarry.llm.ranks import rank_in_buckets
 from quarry.llm.sharding import stratified_shards
 from quarry.llm.superminhash import signatures
+from quarry.session import materialize
 
 SCHEMA = "doc_id long, text string, source string, row string, n_words string, id int"
 
@@ -172,6 +174,18 @@ def test_mixing_keeps_rows_and_weights(spark):
     assert mix_sources(rows(spark, []), {"a": 1}).count() == 0
 
 
+def test_packed_sequences_follow_the_mixture(spark):
+    texts = ["word " * 900] * 400 + ["a few words"] * 80
+    mixed = corpus_pipeline.mix(spark, rows(spark, texts, ["big"] * 400 + ["small"] * 80), "")
+    place = {r["doc_id"]: i for i, r in enumerate(mixed.select("doc_id").collect())}
+    pieces = corpus_pipeline.pack(spark, materialize(mixed), "").select("doc_id", "sequence_id").collect()
+    parts = {}
+    for r in pieces:
+        parts.setdefault(r["sequence_id"] >> 40, set()).add(place[r["doc_id"]])
+    assert len(parts) > 1
+    assert [i for _, found in sorted(parts.items()) for i in sorted(found)] == list(range(480))
+
+
 def test_shards_hold_the_same_mixture(spark):
     sources = ["a"] * 500 + ["b"] * 100 + [None] * 50
     found = stratified_shards(rows(spark, ["t"] * 650, sources), 10).toPandas()
