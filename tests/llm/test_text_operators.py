@@ -93,6 +93,15 @@ def test_fluency_keeps_text_like_the_trusted(spark):
     assert other["kept"] and other["perplexity"] is None
 
 
+def test_texts_that_repeat_common_words_are_not_fluent(spark):
+    rng = np.random.default_rng(5)
+    syllables = "the er on in tion ment ing re al".split()
+    prose = ["".join(rng.choice(syllables + [" "] * 4, 300)) for _ in range(40)]
+    docs = rows(spark, [*prose, "the " * 200, prose[0][:200] + " ering" * 150])
+    found = judge_fluency(docs, spark.range(30).withColumnRenamed("id", "doc_id")).collect()
+    assert {r["doc_id"] for r in found if not r["kept"]} == {40, 41}
+
+
 def test_likeness_follows_the_shared_part():
     rng = np.random.default_rng(3)
     text = "".join(rng.choice(list("abcdefgh "), 40_000))
