@@ -102,6 +102,26 @@ def test_texts_that_repeat_common_words_are_not_fluent(spark):
     assert {r["doc_id"] for r in found if not r["kept"]} == {40, 41}
 
 
+def test_usual_words_in_a_wrong_order_are_not_fluent(spark):
+    rng = np.random.default_rng(6)
+    # All words begin and end alike, so their order does not show in characters.
+    words = ["qu" + "".join(rng.choice(list("abcdefghij"), 5)) + "qu" for _ in range(60)]
+
+    def text():
+        at = [0]
+        for step in rng.integers(1, 3, 400):
+            at.append((at[-1] + step) % 60)
+        return [words[i] for i in at]
+
+    good = [" ".join(text()) for _ in range(60)]
+    docs = rows(spark, [*good, " ".join(rng.permutation(text()))])
+    found = {r["doc_id"]: r for r in judge_fluency(docs, spark.range(50).withColumnRenamed("id", "doc_id")).collect()}
+    assert all(found[i]["kept"] for i in range(60))
+    assert not found[60]["kept"] and found[60]["perplexity"] <= found[60]["limit"]
+    # One of two words follows each.
+    assert 1 <= found[55]["word_bits"] < 1.2
+
+
 def test_likeness_follows_the_shared_part():
     rng = np.random.default_rng(3)
     text = "".join(rng.choice(list("abcdefgh "), 40_000))
