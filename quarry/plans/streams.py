@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from quarry.operators import runstats as A
 from quarry.session import scratch_path, use_utc
 from quarry.sources.tables import read_table
+from quarry.plans.runlog import RUN_RECORDS_CTE
 from quarry.streaming import jobs as S
+from quarry.streaming.monitor import watch_log
 
 
 def log_event_dedupe_stream(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -66,6 +68,14 @@ def metric_window_alarm_stream(spark: SparkSession, data_dir: str, root: str | N
     return emitted.unionByName(tail)
 
 
+def run_monitor_stream(spark: SparkSession, data_dir: str, root: str | None = None, start=None, end=None,
+                       max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+    """One progress line per transformation run after all log lines present; ``watch_log`` keeps such a monitor running."""
+    root = root or scratch_path(spark, "run_monitor")
+    source = S.stream_log_events(spark, data_dir, max_files_per_trigger, file_glob)
+    return watch_log(spark, source, root, start, end).wait()
+
+
 def customer_dimension_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """The customer dimension kept current while the customer feed streams in."""
@@ -100,3 +110,12 @@ CUSTOMER_DIMENSION_SNAPSHOT_SQL = CUSTOMER_DIMENSION_STREAM_SQL
 LOG_EVENT_DEDUPE_STREAM_SQL = """
 SELECT ts, message, log_stream, seq
 FROM (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY ts) AS rn FROM log_events) WHERE rn = 1"""
+RUN_MONITOR_STREAM_SQL = f"""WITH {RUN_RECORDS_CTE}
+SELECT invocation_id, min(event_time) AS first_event, max(event_time) AS last_event,
+       count(DISTINCT nullif(unique_id, '')) FILTER (WHERE code = 'Q011') AS started,
+       count(DISTINCT nullif(unique_id, '')) FILTER (WHERE code IN ('Q012', 'Q007')) AS finished,
+       count(DISTINCT nullif(unique_id, '')) FILTER (
+         WHERE code IN ('Q012', 'Q007') AND lower(node_status) IN ('error', 'fail')) AS failed,
+       bool_or(code = 'Z038') AS ended
+FROM events WHERE invocation_id <> '' AND code IN ('Q011', 'Q012', 'Q007', 'Z038')
+GROUP BY invocation_id"""
