@@ -12,7 +12,7 @@ are split by the skew-join optimisation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import surrogate_key
@@ -136,6 +136,43 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def monthly_category_margin(orders: DataFrame, items: DataFrame, versions: DataFrame) -> DataFrame:
+    """Revenue, cost and margin per month and category, from the product version in force on each line's order date.
+
+    Lines of equal id count once; no line is left out, and one without an order date or version has NULL in its place.
+    Lines are added up per product and day before they meet the versions: a product's cost does not change within a day. So a
+    product that is in a large share of all lines comes to the join as one row per day.
+    """
+    days = orders.groupBy("order_id").agg(F.to_date(F.min("order_date")).alias("day"))
+    quantity = F.col("quantity").cast("decimal(10,0)")
+    per_day = (
+        items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price").dropDuplicates(["order_item_id"])
+        .join(days, "order_id", "left")
+        .groupBy("product_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.col("unit_price") * quantity).alias("revenue"),
+            F.sum(quantity).alias("units"),
+            F.sum(F.when(F.col("unit_price").isNotNull(), quantity)).alias("priced_units"),
+        )
+    )
+    v = versions.select(F.col("product_id").alias("version_of"), "category", F.col("cost").alias("unit_cost"), "effective_date", "end_date")
+    in_force = (
+        (F.col("product_id") == F.col("version_of")) & (F.col("effective_date") <= F.col("day"))
+        & (F.col("end_date").isNull() | (F.col("end_date") > F.col("day")))
+    )
+
+    def total(amount: Column, name: str) -> Column:
+        return F.coalesce(F.sum(amount.cast("decimal(38,2)")), F.lit(0)).cast("decimal(38,2)").alias(name)
+
+    def cost_of(units: str) -> Column:
+        return F.col("unit_cost") * F.col(units).cast("decimal(20,0)")
+
+    return per_day.join(v, in_force, "left").groupBy(F.trunc("day", "month").alias("month"), "category").agg(
+        F.sum("lines").alias("lines"), total(F.col("revenue"), "revenue"), total(cost_of("units"), "cost"),
+        total(F.when(F.col("unit_cost").isNotNull(), F.col("revenue")) - cost_of("priced_units"), "margin"))
+
+
 # Order statuses that cannot be paid yet or at all.
 UNPAYABLE_STATUSES = ("cancelled", "pending")
 

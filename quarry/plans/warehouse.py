@@ -228,6 +228,12 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.order_totals(_feed(spark, data_dir, "order_headers"), _feed(spark, data_dir, "order_lines"))
 
 
+def monthly_category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost and margin per month and category, with category and cost as they stood on the order date."""
+    versions = product_dimension(spark, data_dir).select("product_id", "category", "cost", "effective_date", "end_date")
+    return W.monthly_category_margin(_feed(spark, data_dir, "order_headers"), _feed(spark, data_dir, "order_lines"), versions)
+
+
 def payable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that can be paid (neither cancelled nor pending), with their reported total."""
     return W.payable_orders(_feed(spark, data_dir, "order_headers"))
@@ -290,7 +296,7 @@ def source_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     return spark.createDataFrame(results, "source_table string, rows_appended bigint, rows_quarantined bigint")
 
 
-def _concurrently(tasks: list) -> list:
+def concurrently(tasks: list) -> list:
     """Run independent Spark actions from several threads; results in task order, first error re-raised."""
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
         futures = [pool.submit(t) for t in tasks]
@@ -319,17 +325,17 @@ def warehouse_build(spark: SparkSession, data_dir: str, root: str | None = None)
         "stg_order_items": W.stg_order_items(feeds["order_lines"]),
     }
     # Independent writes run as concurrent Spark jobs so they share the cluster's task slots.
-    _concurrently([
+    concurrently([
         lambda n=name, d=df: d.write.mode("overwrite").parquet(f"{root}/{n}") for name, df in staged.items()
     ])
     stg = {name: spark.read.schema(df.schema).parquet(f"{root}/{name}") for name, df in staged.items()}
-    dim_c, dim_p = _concurrently([
+    dim_c, dim_p = concurrently([
         lambda: refresh_dimension(spark, stg["stg_customers"], scd.CUSTOMER_DIMENSION, f"{root}/dim_customers"),
         lambda: refresh_dimension(spark, stg["stg_products"], scd.PRODUCT_DIMENSION, f"{root}/dim_products"),
     ])
     f_orders = W.fact_orders(stg["stg_orders"], stg["stg_order_items"], scd.current_rows(dim_c))
     f_items = W.fact_order_items(stg["stg_order_items"], stg["stg_orders"], scd.current_rows(dim_p))
-    _concurrently([lambda: f_orders.write.mode("overwrite").parquet(f"{root}/fact_orders"),
+    concurrently([lambda: f_orders.write.mode("overwrite").parquet(f"{root}/fact_orders"),
                    lambda: f_items.write.mode("overwrite").parquet(f"{root}/fact_order_items")])
     f_orders = spark.read.schema(f_orders.schema).parquet(f"{root}/fact_orders")
     f_items = spark.read.schema(f_items.schema).parquet(f"{root}/fact_order_items")
@@ -554,3 +560,14 @@ GROUP BY effective_date"""
 DIMENSION_CHANGE_AUDIT_SQL = (
     f"{_audit_sql('dim_customers', CUSTOMER_HISTORY_SQL)} UNION ALL {_audit_sql('dim_products', PRODUCT_HISTORY_SQL)}"
 )
+
+MONTHLY_CATEGORY_MARGIN_SQL = f"""WITH {PRODUCT_HISTORY_SQL},
+lines_ AS (SELECT DISTINCT ON (order_item_id) * FROM order_lines),
+days_ AS (SELECT order_id, CAST(timezone('UTC', min(order_date)) AS DATE) AS day FROM order_headers GROUP BY order_id)
+SELECT CAST(date_trunc('month', d.day) AS DATE) AS month, p.category, count(*) AS lines,
+       CAST(coalesce(sum(l.unit_price * l.quantity), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(sum(p.cost * l.quantity), 0) AS DECIMAL(38,2)) AS cost,
+       CAST(coalesce(sum((l.unit_price - p.cost) * l.quantity), 0) AS DECIMAL(38,2)) AS margin
+FROM lines_ l LEFT JOIN days_ d ON d.order_id = l.order_id
+LEFT JOIN dim p ON p.product_id = l.product_id AND p.effective_date <= d.day AND (p.end_date > d.day OR p.end_date IS NULL)
+GROUP BY ALL"""

@@ -64,6 +64,10 @@ RUN_RESULTS = T.StructType([
     T.StructField("invocation_id", S), T.StructField("generated_at", TS),
     T.StructField("elapsed_time", DBL), T.StructField("results", T.ArrayType(RUN_RESULT_ITEM)),
 ])
+RUN_MANIFESTS = T.StructType([
+    T.StructField("invocation_id", S), T.StructField("unique_id", S), T.StructField("resource_type", S),
+    T.StructField("depends_on", T.ArrayType(S)),
+])
 
 MANIFEST_NODES = T.StructType([
     T.StructField("project", S), T.StructField("unique_id", S), T.StructField("resource_type", S),
@@ -102,6 +106,7 @@ TABLES = {
     "job_runs": JOB_RUNS,
     "metric_results": METRIC_RESULTS,
     "run_results": RUN_RESULTS,
+    "run_manifests": RUN_MANIFESTS,
     "manifest_nodes": MANIFEST_NODES,
     "catalog_nodes": CATALOG_NODES,
     "dependency_sheet": DEPENDENCY_SHEET,

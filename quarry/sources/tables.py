@@ -7,6 +7,8 @@ and a pruned ``ReadSchema`` in the physical plan).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,10 +60,20 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     df.sparkSession.catalog.refreshByPath(path)
 
 
-def publish_model(df: DataFrame, name: str) -> DataFrame:
-    """Expose a model under ``name`` so later SQL can read it, as a temporary view."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish_model(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write a model below ``folder`` and let the table ``name`` show it; returns the written rows.
+
+    Every call writes a new folder. The name moves there once it is complete, so readers see the old rows or the new ones.
+    """
+    spark, path = df.sparkSession, f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path, "parquet")
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_log_events(spark: SparkSession, data_dir: str, start=None, end=None,
