@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.llm.packing import OpenWindows, pack
-from quarry.llm.word_pieces import kept_encoder
+from quarry.llm.word_pieces import WordPieces
+from quarry.llm.worker_store import kept
 from quarry.session import materialize
 
 GROUP_PIECES = 100_000
@@ -136,7 +137,7 @@ def token_pieces(
     names = [id_col, "piece", "start", "length", "ids"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept_encoder(name, sent)
+        encoder = kept(name, lambda: WordPieces(sent.value))
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):

@@ -6,7 +6,6 @@ import json
 
 import regex
 import tiktoken
-from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 END_MARK = "</w>"
@@ -61,14 +60,3 @@ class WordPieces(dict):
 
     def text(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-
-
-_kept: dict[int, WordPieces] = {}
-
-
-def kept_encoder(name: int, sent: Broadcast) -> WordPieces:
-    """The encoder of a tokenizer file's text, built once in each Python worker."""
-    if name not in _kept:
-        _kept.clear()
-        _kept[name] = WordPieces(sent.value)
-    return _kept[name]
