@@ -9,19 +9,21 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import tiktoken
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from quarry.llm.worker_store import kept
+
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_WORDS = 300_000
 # A space between two characters that are no white space always begins a token.
 _CUT = re.compile(r"(?<!\s) (?!\s)")
 
 
-def read_byte_pairs(path: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE vocabulary in a tokenizer's JSON file.
+def read_byte_pairs(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the byte strings of a byte-level BPE vocabulary in a tokenizer's JSON file, and of its special tokens.
 
     In such a file printable bytes stand for themselves and the others for the characters from U+0100 on.
     """
@@ -30,19 +32,27 @@ def read_byte_pairs(path: str) -> dict[bytes, int]:
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     with open(path, encoding="utf-8") as file:
         found = json.load(file)
-    added = {t["content"] for t in found["added_tokens"]}
-    return {bytes(byte[c] for c in t): i for t, i in found["model"]["vocab"].items() if t not in added}
+    special = {t["content"]: t["id"] for t in found["added_tokens"]}
+    return {bytes(byte[c] for c in t): i for t, i in found["model"]["vocab"].items() if t not in special}, special
 
 
 class Encoder(dict):
-    """Little-endian 32-bit token ids of words with a space before them, worked out on first use."""
+    """Little-endian 32-bit token ids of words with a space before them, worked out on first use.
+
+    The names of special tokens in a text stand for these tokens.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]) -> None:
         super().__init__()
-        self.model = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.special = special
+        self.model = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in self.model.encode_ordinary(text))
+        if any(name in text for name in self.special):
+            found = self.model.encode(text, allowed_special="all")
+        else:
+            found = self.model.encode_ordinary(text)
+        return b"".join(i.to_bytes(4, "little") for i in found)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -114,23 +124,12 @@ def pack(pieces: list[int], open_windows: OpenWindows, new: Iterator[int]) -> li
     return places
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _kept_encoder(name: int, sent: Broadcast) -> Encoder:
-    """The encoder of a vocabulary, built once in each Python worker."""
-    if name not in _encoders:
-        _encoders.clear()
-        _encoders[name] = Encoder(sent.value)
-    return _encoders[name]
-
-
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def pack_documents(
     docs: DataFrame,
-    vocabulary: dict[bytes, int],
+    vocabulary: tuple[dict[bytes, int], dict[str, int]],
     length: int = 1024,
     end_id: int = 0,
     id_col: str = "doc_id",
@@ -138,8 +137,8 @@ def pack_documents(
 ) -> DataFrame:
     """Put the tokens of all documents into sequences of at most ``length`` tokens with little padding.
 
-    Each text (null: empty) becomes its byte-level BPE ids and ``end_id``. Special
-    tokens' names in a text are ordinary text. Long documents are first cut into full sequences;
+    Each text (null: empty) becomes its byte-level BPE ids and ``end_id``. ``vocabulary`` is
+    what ``read_byte_pairs`` returns. Long documents are first cut into full sequences;
     the remainders go, longest first, into the fullest open sequence that has room.
     One row per piece comes back: the document's id (under ``id_col``), ``start`` and ``length`` of the piece in the document,
     ``ids`` (little-endian, 32 bits each), ``doc_tokens``, ``sequence_id``, and ``offset`` in the sequence. Other columns are
@@ -150,11 +149,11 @@ def pack_documents(
     partition. At most the last few sequences of a partition stay part empty.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    name = hash(frozenset(vocabulary.items()))
+    name = hash(frozenset(vocabulary[0].items()))
     end = end_id.to_bytes(4, "little")
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = _kept_encoder(name, sent), OpenWindows(length)
+        encoder, windows = kept(name, lambda: Encoder(*sent.value)), OpenWindows(length)
         new = iter(range(TaskContext.get().partitionId() << 40, 1 << 62))
         for batch in batches:
             rows, rest = [], []

@@ -37,6 +37,8 @@ def test_shared_lines_stay_in_the_last_document_only(spark):
     assert [found[i]["n_dropped"] for i in range(8)] == [1, 2, 0, 0, 0, 0, 0, 0]
     assert found[0]["row"] == "r" and found[0]["id"] == 7
     assert drop_shared_lines(rows(spark, [])).count() == 0
+    twice = drop_shared_lines(rows(spark, [shared] * 3, ids=[1, 1, 2])).collect()
+    assert [r["n_dropped"] for r in twice] == [0, 0, 0]  # two documents hold the line, one of them on two rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])

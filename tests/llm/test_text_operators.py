@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models
 
 from quarry.llm.fingerprints import edit_likeness, fingerprints, likeness, with_next
 from quarry.llm.hashing import word_blocks
@@ -93,6 +93,16 @@ def test_fluency_keeps_text_like_the_trusted(spark):
     assert other["kept"] and other["perplexity"] is None
 
 
+def test_a_sample_of_trusted_texts_is_enough(spark):
+    rng = np.random.default_rng(8)
+    syllables = "the er on in tion ment ing re al".split()
+    texts = ["".join(rng.choice(syllables + [" "] * 4, 300)) for _ in range(60)] + ["".join(rng.choice(list("qxzj#@%&0"), 900))]
+    docs, trusted = rows(spark, texts).union(rows(spark, texts[:1])), spark.range(50).withColumnRenamed("id", "doc_id")
+    found = judge_fluency(docs, trusted, most_trusted=20).collect()
+    assert sorted((r["doc_id"], r["kept"]) for r in found) == [(0, True), *[(i, i < 60) for i in range(61)]]
+    assert judge_fluency(rows(spark, []), trusted).count() == 0
+
+
 def test_texts_that_repeat_common_words_are_not_fluent(spark):
     rng = np.random.default_rng(5)
     syllables = "the er on in tion ment ing re al".split()
@@ -163,10 +173,12 @@ def test_token_counts_equal_the_tokenizer(spark, folder, byte_fallback):
     if byte_fallback:
         vocabulary += [(f"<0x{b:02X}>", 0.0) for b in range(256)]
     model = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=byte_fallback))
-    model.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always")
     texts = [t for t in TEXTS if t is None or "<" not in t]
+    texts += ["a        b", "  two first and last  ", " ", "   ", "x  \n  y = 1", "word " * 50_000]
     found = count_tokens(rows(spark, texts), pieces, byte_fallback=byte_fallback).collect()
-    assert {r["doc_id"]: r["n_tokens"] for r in found} == {i: len(model.encode(t or "").ids) for i, t in enumerate(texts)}
+    # The model sees the whole text with a mark for each space, cut nowhere.
+    marked = [("▁" + (t or "").removeprefix(" ")).replace(" ", "▁") if t else "" for t in texts]
+    assert {r["doc_id"]: r["n_tokens"] for r in found} == {i: len(model.encode(t).ids) for i, t in enumerate(marked)}
 
 
 def test_longest_last_piece_wins_ties():
@@ -177,11 +189,11 @@ def test_longest_last_piece_wins_ties():
 
 
 def test_packing_keeps_every_token(spark, folder):
-    docs = rows(spark)
+    texts = [*TEXTS, "one <|endoftext|> two<|endoftext|><|endoftext|>", "<|endoftext|>\n x"]
+    docs = rows(spark, texts)
     model = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    model.encode_special_tokens = True
     pieces = pack_documents(docs, read_byte_pairs(f"{folder}/byte_bpe_50k.json"), length=64).toPandas()
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         own = pieces[pieces["doc_id"] == i].sort_values("start")
         ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
         assert ids == [*model.encode(text or "", add_special_tokens=False).ids, 0]
