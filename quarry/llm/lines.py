@@ -38,8 +38,8 @@ def drop_shared_lines(
     columns of ``docs`` come back with the new text, plus ``n_lines`` and
     ``n_dropped`` (which replace input columns of these names).
 
-    A null or empty text is one empty line and comes back unchanged. Each row
-    counts as a document, repeated rows too. Rows without an id lose shared
+    A null or empty text is one empty line and comes back unchanged. Rows of one
+    id count as one document, and so do all rows without an id. The latter lose shared
     lines to any row with one; if no holder has an id, all of them keep the
     line.
 
@@ -57,7 +57,7 @@ def drop_shared_lines(
         base.select("id", F.explode(F.array_distinct(hashed)).alias("k"))
         .filter(F.col("k.n") >= min_length)
         .groupBy("k.a", "k.b")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
+        .agg((F.count_distinct("id") + F.max(F.col("id").isNull().cast("int"))).alias("n"), F.max("id").alias("keeper"))
         .filter(F.col("n") >= min_documents)
         .select("a", "b", "keeper"),
         "shared-lines",
