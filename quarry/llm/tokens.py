@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
 import sentencepiece
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.worker_store import kept
+
 SPACE = "▁"
+_WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 # What an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 500_000
@@ -77,27 +80,26 @@ class TokenCounter(dict):
         return best[-1][1]
 
     def text(self, text: str | None) -> int:
-        """Tokens of a text: its words each begin with the mark that stands for a space."""
-        return sum(map(self.__getitem__, words(text))) if text else 0
-
-
-def words(text: str) -> list[str]:
-    """``text`` cut before every space, with spaces as marks and a mark before the first word."""
-    parts = text.split(" ")
-    if not parts[0] and len(parts) > 1:  # the text's own first space is the mark
-        del parts[0]
-    return [SPACE + p for p in parts]
+        """Tokens of a text: its words each begin with the mark that stands for a space.
 
+        Where the mark is no piece, unknown characters of several words may join, so the text is counted as a whole.
+        """
+        if not text:
+            return 0
+        return sum(map(self.__getitem__, words(text))) if SPACE in self.single else self.count("".join(words(text)))
 
-_counters: dict[str, TokenCounter] = {}
 
+def words(text: str) -> list[str]:
+    """``text`` with marks for its spaces and one before it, cut where a mark follows another character.
 
-def _kept_counter(name: str, sent: Broadcast, byte_fallback: bool) -> TokenCounter:
-    """The counter of a vocabulary, built once in each Python worker."""
-    if name not in _counters:
-        _counters.clear()
-        _counters[name] = TokenCounter(sent.value, byte_fallback)
-    return _counters[name]
+    Marks that stand together stay with the word after them, as there are pieces of several marks.
+    """
+    marked = text.replace(" ", SPACE)
+    if not marked.startswith(SPACE):
+        marked = SPACE + marked
+    if 2 * SPACE in marked:
+        return _WORD_START.split(marked)
+    return [SPACE + part for part in marked[1:].split(SPACE)]
 
 
 def count_tokens(
@@ -114,7 +116,7 @@ def count_tokens(
 
     @F.pandas_udf("long")
     def count(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _kept_counter(name, sent, byte_fallback)
+        counter = kept(name, lambda: TokenCounter(sent.value, byte_fallback))
         for texts in parts:
             yield texts.map(counter.text).astype("int64")
 
