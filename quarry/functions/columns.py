@@ -104,7 +104,7 @@ def duration_seconds(start: ColumnOrName, end: ColumnOrName, scale: int = 2) ->
 
 
 # ISO 8601 date-time: 'T' or a space, seconds, optional fraction, zone 'Z', '+hh:mm' or none.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_iso_timestamp(text: ColumnOrName) -> Column:

@@ -479,14 +479,15 @@ def run_config(raw: DataFrame) -> DataFrame:
     lines = raw.filter(F.col("message").contains("container_start"))
     parsed = lines.select(
         "ts", "seq",
-        F.from_json("message", T.MapType(S, S)).alias("kv"),
+        # Variants keep numbers as they were written.
+        F.from_json("message", "map<string, variant>").alias("kv"),
         F.get_json_object("message", "$.event").alias("event"),
     ).filter((F.col("event") == "container_start") & F.col("kv").isNotNull())
     pairs = parsed.select("ts", "seq", F.explode("kv").alias("config_key", "config_value")).filter(
         F.col("config_key") != "event"
     )
     return pairs.groupBy("config_key").agg(
-        F.max_by(F.struct("config_value", "ts"), F.struct("ts", "seq")).alias("v")
+        F.max_by(F.struct(F.col("config_value").cast("string").alias("config_value"), "ts"), F.struct("ts", "seq")).alias("v")
     ).select("config_key", F.col("v.config_value").alias("config_value"), F.col("v.ts").alias("last_seen"))
 
 

@@ -58,12 +58,19 @@ def refresh_dimension(spark: SparkSession, feed: DataFrame, spec: scd.DimensionS
     changes nothing. Each step writes the whole new dimension as a new version,
     partitioned by ``is_current``, and publishes it last. ``days_per_version``
     bounds how many days one version applies (all remaining days by default).
-    Returns the published dimension.
+    If ``feed`` has more rows of applied days than when they were applied, some arrived late, and
+    the dimension is built anew from the whole feed. Returns the published dimension.
     """
     schema = _dimension_schema(spec)
     last = versioned.latest_commit(spark, root)
     dim = versioned.read_version(spark, root, schema) if last is not None else None
     after = last["applied_through"] if last is not None else None
+
+    def rows_through(day) -> int:
+        return feed.filter(F.to_date(spec.updated_col) <= F.lit(day)).count()
+
+    if after is not None and last["source_rows"] is not None and rows_through(after) > last["source_rows"]:
+        dim = after = None
     pending = feed.filter(F.col(spec.updated_col).isNotNull()).select(F.to_date(spec.updated_col).alias("d"))
     if after is not None:
         pending = pending.filter(F.col("d") > F.lit(after))
@@ -78,7 +85,8 @@ def refresh_dimension(spark: SparkSession, feed: DataFrame, spec: scd.DimensionS
     for stop in stops:
         chunk = feed.filter(F.to_date(spec.updated_col) <= F.lit(stop))
         new_dim = scd.apply_batches(dim, chunk, spec, after=after) if dim is not None else scd.build_history(chunk, spec)
-        versioned.write_version(new_dim.select(*spec.columns), root, applied_through=stop, partition_by=["is_current"])
+        versioned.write_version(new_dim.select(*spec.columns), root, applied_through=stop, partition_by=["is_current"],
+                               source_rows=rows_through(stop))
         dim = versioned.read_version(spark, root, schema)
         after = stop
     return dim.select(*spec.columns)
@@ -289,7 +297,7 @@ def source_feed_ingest(spark: SparkSession, data_dir: str, root: str | None = No
         feed.filter(bad).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         appended = spark.read.schema(schema).parquet(f"{target}/batch_id={batch_id}").count()
         quarantined = spark.read.schema(schema).parquet(f"{quarantine}/batch_id={batch_id}").count()
-        spark.createDataFrame([(1, None, appended, batch_id)], versioned.COMMIT_SCHEMA).write.mode(
+        spark.createDataFrame([(1, None, appended, batch_id, None)], versioned.COMMIT_SCHEMA).write.mode(
             "append").parquet(f"{commits}/_commits")
         spark.catalog.refreshByPath(target)
         results.append((table, appended, quarantined))

@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     v=00000001/ ...          one folder per version (optionally partitioned)
-    _commits/                 append-only log: version, applied_through, rows
+    _commits/                 append-only log: version, applied_through, rows, source_rows
 
 A version becomes visible only when its commit row is appended, after its data
 is completely written, so readers never see a half-written version and a job
@@ -24,6 +24,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("applied_through", T.DateType()),
     T.StructField("rows", T.LongType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("source_rows", T.LongType()),
 ])
 
 
@@ -64,8 +65,11 @@ def read_version(spark: SparkSession, root: str, schema: T.StructType | None, ve
 
 
 def write_version(df: DataFrame, root: str, applied_through=None, partition_by: list[str] | None = None,
-                  batch_id: int | None = None) -> int:
-    """Write ``df`` as the next version, then publish it; returns the new version number."""
+                  batch_id: int | None = None, source_rows: int | None = None) -> int:
+    """Write ``df`` as the next version, then publish it; returns the new version number.
+
+    ``source_rows`` notes how many rows of its source the version covers.
+    """
     spark = df.sparkSession
     last = latest_commit(spark, root)
     version = 1 if last is None else last["version"] + 1
@@ -74,6 +78,6 @@ def write_version(df: DataFrame, root: str, applied_through=None, partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_path(root, version))
     rows = spark.read.parquet(version_path(root, version)).count()
-    commit = spark.createDataFrame([(version, applied_through, rows, batch_id)], COMMIT_SCHEMA)
+    commit = spark.createDataFrame([(version, applied_through, rows, batch_id, source_rows)], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(_commits_path(root))
     return version

@@ -54,7 +54,7 @@ def test_iso_timestamps(spark):
     cases = {"2026-01-02T03:04:05Z": dt.datetime(2026, 1, 2, 3, 4, 5),
              "2026-01-02 03:04:05": dt.datetime(2026, 1, 2, 3, 4, 5),
              "2026-01-02T05:04:05.5+02:00": dt.datetime(2026, 1, 2, 3, 4, 5, 500000),
-             "2026-02-30T00:00:00Z": None, "2026-01-02": None, "soon": None, "": None}
+             "2026-02-30T00:00:00Z": None, "2026-01-02T03:04:05Z\n": None, "2026-01-02": None, "soon": None, "": None}
     for text, expected in cases.items():
         assert _one(spark, QF.parse_iso_timestamp, text) == expected
 

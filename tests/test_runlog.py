@@ -133,3 +133,10 @@ def test_lines_with_text_for_data_are_kept(spark):
         "seq", "timestamp'2026-01-05 00:00:00' AS ts", "message")
     found = {r["seq"]: r["run_result_message"] for r in R.parse_events(raw).collect()}
     assert found == {0: "done", 1: None, 2: None}
+
+
+def test_configuration_keeps_numbers_as_written(spark):
+    message = '{"event": "container_start", "a": 0.00001, "b": 12345678901234567890.5, "c": null, "d": "x", "e": [1, 2], "f": true}'
+    lines = spark.createDataFrame([(None, message, "s", 1), (None, "container_start {", "s", 2)], "ts timestamp, message string, log_stream string, seq long")
+    found = {r["config_key"]: r["config_value"] for r in R.run_config(lines).collect()}
+    assert found == {"a": "0.00001", "b": "12345678901234567890.5", "c": None, "d": "x", "e": "[1,2]", "f": "true"}

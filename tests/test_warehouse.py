@@ -221,3 +221,13 @@ def test_ingest_quarantines_and_is_idempotent(spark, data_dir, workdir):
     assert first["order_items"]["rows_appended"] + first["order_items"]["rows_quarantined"] == lines
     again = {r["source_table"]: r for r in P.source_feed_ingest(spark, data_dir, root=workdir).collect()}
     assert all(r["rows_appended"] == 0 for r in again.values())
+
+
+def test_rows_of_an_applied_day_that_arrive_late_count(spark, small_dir, workdir):
+    feed = spark.read.parquet(f"{small_dir}/customer_feed.parquet")
+    early = feed.filter(F.xxhash64("customer_id", "updated_at", "status") % 2 == 0)
+    P.refresh_dimension(spark, early, scd.CUSTOMER_DIMENSION, f"{workdir}/dim")
+    found = P.refresh_dimension(spark, feed, scd.CUSTOMER_DIMENSION, f"{workdir}/dim")
+    assert rows_of_spark(found) == rows_of_spark(scd.build_history(feed, scd.CUSTOMER_DIMENSION).select(*found.columns))
+    again = P.refresh_dimension(spark, early, scd.CUSTOMER_DIMENSION, f"{workdir}/dim")
+    assert again.count() == found.count()
