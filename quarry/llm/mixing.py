@@ -114,7 +114,7 @@ def mix_sources(
     )
     key = [F.col(f"key{i}") for i in range(len(key_cols))]
     ranked = shuffled_ranks(base, "source", key, seed).withColumn("block", F.expr(f"rank div {block_rows}"))
-    slot = F.expr("start + (block - first) div share * round + slots[int((block - first) % share)]")
+    slot = F.expr("start + (block - first) div share * round + get(slots, int((block - first) % share))")
     placed = ranked.join(
         F.broadcast(turns), (ranked.source == turns.source) & F.expr("block >= first AND block < end")
     ).withColumn("position", slot * block_rows + F.col("rank") % block_rows)

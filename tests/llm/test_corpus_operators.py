@@ -173,6 +173,7 @@ def test_mixing_keeps_rows_and_weights(spark):
     assert [r["position"] for r in found] == list(range(384))
     head = [r["source"] for r in found[:80]]
     assert abs(head.count("big") - 40) <= 1 and abs(head.count("small") - 20) <= 1
+    assert mix_sources(docs, {"big": 2, "small": 1, "": 1}, block_rows=1).filter("position < 100").count() == 100
     assert mix_sources(rows(spark, []), {"a": 1}).count() == 0
 
 
