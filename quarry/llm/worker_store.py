@@ -15,3 +15,8 @@ def kept(name: Hashable, build: Callable[[], T]) -> T:
         _store.clear()
         _store[name] = build()
     return _store[name]
+
+
+def release() -> None:
+    """Forget what earlier jobs kept in this worker, before a job that needs the memory for its own data."""
+    _store.clear()
