@@ -17,17 +17,16 @@ from quarry.llm.hashing import mix
 
 _U = np.uint64
 SHINGLE_BYTES = 12
-# Hashes are 32 bits long. Of a long text, those below LIMIT are kept; of a text with few shingles, all.
-LIMIT, NO_LIMIT, FEW_SHINGLES = 2**28, 2**32 - 1, 128
+# Hashes are 32 bits long, and those below LIMIT are kept: one in four, so that texts of a few words keep some too.
+LIMIT = 2**30
 BLOCK_BYTES = 1 << 20
 
 
 def fingerprints(texts: list[bytes]) -> Iterator[bytes]:
     """A fingerprint of each UTF-8 text.
 
-    It holds the limit below which all shingle hashes are kept, a checksum of the whole
-    text, and the kept hashes in rising order. Fingerprints of the parts of a text merge into
-    one of the whole by uniting their hashes below the smaller limit.
+    It holds a checksum of the whole text and all its shingle hashes below ``LIMIT``, in rising order.
+    The hashes of a text are those of its parts united, so fingerprints merge.
     """
     at = 0
     while at < len(texts):
@@ -49,14 +48,13 @@ def _block(texts: list[bytes]) -> Iterator[bytes]:
     n = int(sizes.sum())
     hashes = mix(mix(eight[:n]) + four[8 : 8 + n]) >> _U(32)
     counts = np.maximum(sizes - (SHINGLE_BYTES - 1), 0)
-    limits = np.where(counts <= FEW_SHINGLES, NO_LIMIT, LIMIT)
     text = np.repeat(np.arange(len(texts)), sizes)
     complete = np.arange(n) < (bounds - sizes + counts)[text]
-    kept = np.flatnonzero(complete & (hashes < limits[text].astype(np.uint64)))
+    kept = np.flatnonzero(complete & (hashes < _U(LIMIT)))
     pairs = np.unique(text[kept].astype(np.uint64) << _U(32) | hashes[kept])
     parts = np.split(pairs.astype("<u4"), np.searchsorted(pairs >> _U(32), np.arange(1, len(texts))))
-    for t, limit, part in zip(texts, limits, parts):
-        yield int(limit).to_bytes(4, "little") + hashlib.blake2b(t, digest_size=8).digest() + part.tobytes()
+    for t, part in zip(texts, parts):
+        yield hashlib.blake2b(t, digest_size=8).digest() + part.tobytes()
 
 
 def likeness(a: bytes, b: bytes) -> float:
@@ -66,9 +64,7 @@ def likeness(a: bytes, b: bytes) -> float:
     """
     if a == b:
         return 1.0
-    limit = min(int.from_bytes(a[:4], "little"), int.from_bytes(b[:4], "little"))
-    x, y = (np.frombuffer(f, "<u4", offset=12) for f in (a, b))
-    x, y = x[: np.searchsorted(x, limit)], y[: np.searchsorted(y, limit)]
+    x, y = (np.frombuffer(f, "<u4", offset=8) for f in (a, b))
     if not len(x) or not len(y):
         return 0.0
     return len(np.intersect1d(x, y, assume_unique=True)) / min(len(x), len(y))

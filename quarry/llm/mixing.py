@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from quarry.llm.ranks import shuffled_ranks
 
+# The most entries (of four bytes) of a plan of turns that is broadcast.
+MOST_SENT = 4_000_000
+
 
 def fair_slots(shares: dict[str, int]) -> dict[str, list[int]]:
     """The slots that each source takes in one round of ``sum(shares)`` slots.
@@ -53,15 +56,13 @@ def schedule(blocks: dict[str, int], shares: dict[str, int]) -> list[tuple]:
     return rows
 
 
-def root_shares(docs: DataFrame, source_col: str = "source", named: int = 64, scale: int = 1000) -> dict[str, int]:
-    """Target shares in proportion to the root of each source's row count, for the ``named`` largest sources.
+def root_shares(docs: DataFrame, source_col: str = "source", scale: int = 2000) -> dict[str, int]:
+    """Target shares in proportion to the root of each source's row count, about ``scale`` in total.
 
-    The others are one source together, under the key "".
+    Every source has its own share, at least 1. Rows without a source (null or empty) are one source, under the key "".
     """
-    sizes = docs.groupBy(F.col(source_col).cast("string").alias("s")).count()
-    largest = {r["s"]: r["count"] for r in sizes.filter("s != ''").orderBy(F.desc("count"), "s").limit(named).collect()}
-    rest = (docs.count() - sum(largest.values())) if largest else 1
-    roots = {s: n**0.5 for s, n in {**largest, "": max(rest, 1)}.items()}
+    source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
+    roots = {r["source"]: r["count"] ** 0.5 for r in docs.groupBy(source.alias("source")).count().collect()}
     return {s: max(1, round(scale * r / sum(roots.values()))) for s, r in roots.items()}
 
 
@@ -96,7 +97,8 @@ def mix_sources(
 
     Adds ``position`` (long, unique, rising; replaces an input column of this name). Rows are
     returned in that order, over partitions that follow one another.
-    The plan of turns has as many entries as shares in each phase, whatever the size of ``docs``.
+    The plan of turns has as many entries as shares in each phase, and a phase for each source, whatever the
+    size of ``docs``: a thousand sources take a few million entries. A plan beyond ``MOST_SENT`` entries is not broadcast.
     """
     if any(n < 1 for n in shares.values()):
         raise ValueError("shares must be positive whole numbers")
@@ -108,15 +110,17 @@ def mix_sources(
         *[F.col(c).alias(f"key{i}") for i, c in enumerate(key_cols)],
     )
     blocks = {r["source"]: -(-r["count"] // block_rows) for r in base.groupBy("source").count().collect()}
+    plan = schedule(blocks, shares)
     turns = spark.createDataFrame(
-        schedule(blocks, shares),
-        "source string, first long, end long, start long, share long, round long, slots array<int>",
+        plan, "source string, first long, end long, start long, share long, round long, slots array<int>"
     )
+    if sum(len(row[-1]) for row in plan) <= MOST_SENT:
+        turns = F.broadcast(turns)
     key = [F.col(f"key{i}") for i in range(len(key_cols))]
     ranked = shuffled_ranks(base, "source", key, seed).withColumn("block", F.expr(f"rank div {block_rows}"))
     slot = F.expr("start + (block - first) div share * round + get(slots, int((block - first) % share))")
     placed = ranked.join(
-        F.broadcast(turns), (ranked.source == turns.source) & F.expr("block >= first AND block < end")
+        turns, (ranked.source == turns.source) & F.expr("block >= first AND block < end")
     ).withColumn("position", slot * block_rows + F.col("rank") % block_rows)
     return in_order(placed.select("row", "position"), sum(blocks.values()) * block_rows).select(
         *[F.col("row")[c].alias(c) for c in docs.columns if c != "position"], "position"

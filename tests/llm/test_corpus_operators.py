@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quarry.llm import mixing
 from quarry.llm.lines import SHARED_LINE_REMOVAL_SQL, drop_shared_lines, shared_line_removal
-from quarry.llm.mixing import fair_slots, mix_sources, schedule
+from quarry.llm.mixing import fair_slots, mix_sources, root_shares, schedule
 from quarry.llm.near_duplicates import components, near_duplicate_groups
 from quarry.llm.passages import drop_repeated_passages
 from quarry.llm.ranks import rank_in_buckets
@@ -177,6 +178,20 @@ def test_mixing_keeps_rows_and_weights(spark):
     assert mix_sources(rows(spark, []), {"a": 1}).count() == 0
 
 
+@pytest.mark.parametrize("most_sent", [0, 4_000_000])
+def test_each_of_many_sources_has_its_weight(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(mixing, "MOST_SENT", most_sent)
+    sources = [f"large {i}" for i in range(4) for _ in range(900)] + [f"small {i}" for i in range(67) for _ in range(25)]
+    docs = rows(spark, ["t"] * len(sources), sources)
+    shares = root_shares(docs)
+    assert len(shares) == 71
+    found = mix_sources(docs, shares, block_rows=1).filter("position < 1000").groupBy("source").count().collect()
+    roots = 4 * 30 + 67 * 5
+    for r in found:
+        weight = (30 if r["source"].startswith("large") else 5) / roots
+        assert abs(r["count"] - 1000 * weight) < 1.5
+
+
 def test_packed_sequences_follow_the_mixture(spark):
     texts = ["word " * 900] * 400 + ["a few words"] * 80
     mixed = corpus_pipeline.mix(spark, rows(spark, texts, ["big"] * 400 + ["small"] * 80), "")

@@ -143,6 +143,23 @@ def test_likeness_follows_the_shared_part():
     assert likeness(whole, none) == 0.0
 
 
+def test_likeness_is_as_good_on_both_sides_of_any_length():
+    rng = np.random.default_rng(4)
+
+    def errors(size: int) -> np.ndarray:
+        found = []
+        for _ in range(300):
+            text = "".join(rng.choice(list("abcdefgh "), size))
+            other = text[: size // 2] + "".join(rng.choice(list("ijklmnop "), size - size // 2))
+            shared = (size // 2 - 11) / (size - 11)
+            found.append(likeness(*fingerprints([text.encode(), other.encode()])) - shared)
+        return np.array(found)
+
+    spread = [errors(size).std() for size in (100, 139, 141, 200, 400)]
+    assert all(0.6 < b / a < 1.2 for a, b in zip(spread, spread[1:]))
+    assert abs(errors(141).mean()) < 0.03
+
+
 def test_next_document_crosses_partitions(spark):
     docs = rows(spark, [f"text {i}" for i in range(50)] + [None])
     pairs = with_next(docs).rdd.glom().collect()
