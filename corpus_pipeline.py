@@ -48,10 +48,11 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def in_small_batches(stage):
-    """``stage`` with a thousand documents at a time in Python workers: texts are much larger than usual rows."""
+    """``stage`` with a thousand documents, or about 8 MB of them, at a time in Python workers: some texts are very long."""
 
     def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
         return stage(spark, docs, data_dir)
 
     return run_stage
