@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ordered import running_sums
+
 LEVEL_PATTERN = re.compile(r"^level(\d+)_table$")
 
 
@@ -48,22 +50,8 @@ def level_nodes(paths: DataFrame) -> DataFrame:
 
 
 def index_flow_graph(paths: DataFrame, flows: DataFrame) -> DataFrame:
-    """Flows with dense node ids: nodes numbered from 0 by level, then name.
-
-    Ids are a per-level row number plus the node count of all earlier levels,
-    so numbering sorts each level separately instead of all nodes in one task.
-    """
-    nodes = level_nodes(paths)
-    w = Window.partitionBy("level").orderBy("name")
-    ranked = nodes.withColumn("_pos", F.row_number().over(w) - 1)
-    per_level = sorted((r["level"], r["n"]) for r in nodes.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for level, n in per_level:
-        offsets.append((level, running))
-        running += n
-    offset_df = paths.sparkSession.createDataFrame(offsets or [(0, 0)], "level int, _offset long")
-    ids = ranked.join(F.broadcast(offset_df), "level").select(
-        "level", "name", (F.col("_pos") + F.col("_offset")).cast("bigint").alias("idx"))
+    """Flows with dense node ids: nodes numbered from 0 by level, then name."""
+    ids = running_sums(level_nodes(paths), [], [F.col("level"), F.col("name")]).withColumnRenamed("rows_before", "idx")
     next_level = {a: b for (a, _), (b, _) in zip(detect_levels(paths), detect_levels(paths)[1:])}
     nl = paths.sparkSession.createDataFrame(list(next_level.items()), "level int, _next int")
     src = ids.select(F.col("level"), F.col("name").alias("source"), F.col("idx").alias("source_idx"))
@@ -87,14 +75,9 @@ def flow_node_totals(flows: DataFrame, gap_ratio: float = 0.02) -> DataFrame:
         F.struct(F.lit("target").alias("side"), F.col("target").alias("name"), F.col("value")),
     )))
     totals = sides.groupBy("level", "side", "name").agg(F.sum("value").cast("bigint").alias("total"))
-    part = Window.partitionBy("level", "side")
-    ordered = part.orderBy(F.col("total").desc(), F.col("name").asc())
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    grand = F.sum("total").over(part)
-    y0 = (F.coalesce(F.sum("total").over(before), F.lit(0)).cast("double")
-          + (F.row_number().over(ordered) - 1) * grand * F.lit(gap_ratio))
-    return totals.select("level", "side", "name", "total", y0.alias("y0")).withColumn(
-        "y1", F.col("y0") + F.col("total"))
+    placed = running_sums(totals, ["level", "side"], [F.col("total").desc(), F.col("name").asc()], "total")
+    y0 = F.col("sum_before").cast("double") + F.col("rows_before") * F.col("sum_all") * F.lit(gap_ratio)
+    return placed.select("level", "side", "name", "total", y0.alias("y0")).withColumn("y1", F.col("y0") + F.col("total"))
 
 
 def merged_path_edges(paths: DataFrame, count_col: str = "count") -> DataFrame:

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 _BKT, _LOCAL, _BLAST, _CARRY = "__bucket", "__local", "__bucket_last", "__carry"
 
 
@@ -114,3 +116,36 @@ def asof_nearest(
         .otherwise(F.col(f"{next_c}.v"))
     )
     return both.filter(F.col(side) == 1).withColumn(out, chosen).select(*lcols, out)
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list[Column], value: str | None = None) -> DataFrame:
+    """Add ``rows_before``, and with a ``value`` column ``sum_before`` and ``sum_all``, of each row within ``keys``.
+
+    Rows follow one another by ``order``, which must break all ties; without ``keys`` all rows are one group. ``keys`` must not
+    be NULL. Rows are dealt over tasks by ranges of keys and order, and a small table with one row per group
+    and range says what lies before it, so no task sorts a whole group.
+    """
+    first = [F.col(k) for k in keys]
+    # Written out, as a repeated deal could draw other bounds.
+    dealt = materialize(
+        df.repartitionByRange(*first, *order).withColumn("_range", F.spark_partition_id()), "ordered-ranges")
+    amount = F.col(value) if value else F.lit(0)
+    ranges = dealt.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(amount).alias("_sum"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select(
+        *keys, "_range",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"),
+        F.sum("_sum").over(group).alias("sum_all"),
+    )
+    within = Window.partitionBy(*keys, "_range").orderBy(*order)
+    inside = F.coalesce(F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = (
+        dealt.withColumn("_at", F.row_number().over(within) - 1)
+        .withColumn("_inside", inside)
+        .join(offsets, [*keys, "_range"])
+        .withColumn("rows_before", F.col("_rows_before") + F.col("_at"))
+        .withColumn("sum_before", F.col("_sum_before") + F.col("_inside"))
+    )
+    return placed.select(*df.columns, "rows_before", *(["sum_before", "sum_all"] if value else []))

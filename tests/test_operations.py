@@ -6,13 +6,14 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from row_comparison import assert_same
 from quarry.operators import jobs as J
 from quarry.operators import metrics as M
 from quarry.operators import workflows as WF
-from quarry.operators.ordered import asof_nearest, carry_last
+from quarry.operators.ordered import asof_nearest, carry_last, running_sums
 from quarry.operators.stats import median_by
 from quarry.plans import operations as P
 
@@ -164,3 +165,22 @@ def test_null_keys_form_one_group(spark):
         assert [r["out"] for r in out.orderBy("pos").collect()] == [0, 0, 0, 3, 3, 3, 6, 6, 6]
     kept = M.prefer_rows(df, F.col("pos") > 6, ["k"])
     assert sorted(r["pos"] for r in kept.collect()) == [7, 8]
+
+
+def test_running_sums_equal_one_window(spark):
+    # One group holds most rows; equal amounts are ordered by name.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 8, "large").otherwise(F.concat(F.lit("k"), F.col("id") % 7)).alias("k"),
+        (F.hash("id") % 50).cast("bigint").alias("v"), F.col("id").alias("name"))
+    order = [F.col("v").desc(), F.col("name").asc()]
+    group = Window.partitionBy("k")
+    before = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.select(
+        "*", (F.row_number().over(group.orderBy(*order)) - 1).cast("bigint").alias("rows_before"),
+        F.coalesce(F.sum("v").over(before), F.lit(0)).alias("sum_before"), F.sum("v").over(group).alias("sum_all"))
+    found = running_sums(df, ["k"], order, "v")
+    assert found.columns == plain.columns
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))
+    ids = running_sums(df, [], [F.col("name")]).collect()
+    assert all(r["rows_before"] == r["name"] for r in ids) and len(ids) == 3000
+    assert running_sums(df.limit(0), ["k"], order, "v").count() == 0
