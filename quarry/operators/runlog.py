@@ -242,6 +242,11 @@ def run_records(raw: DataFrame, bucket_seconds: int | None = START_MATCH_BUCKET_
     events = parse_events(raw)
     if reuse:
         events = materialize(events, "log_events_parsed")
+    return records_of_events(events, bucket_seconds)
+
+
+def records_of_events(events: DataFrame, bucket_seconds: int | None = START_MATCH_BUCKET_SECONDS) -> DataFrame:
+    """All run records of parsed events; the events are read once for each kind of record."""
     return _node_records(events, bucket_seconds).unionByName(_run_level_records(events))
 
 

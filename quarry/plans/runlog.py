@@ -7,6 +7,7 @@ same export always gives the same answer.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import runlog as R
 from quarry.operators import runstats as A
-from quarry.session import scratch_path, use_utc
+from quarry.operators.parsed_log import ParsedLog
+from quarry.session import checkpoint_dir, scratch_path, use_utc
 from quarry.sources.sinks import write_csv
-from quarry.sources.tables import read_log_events, read_table
+from quarry.sources.tables import read_log_events, read_table, table_path
 
 
 def _log(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFrame:
@@ -30,15 +32,22 @@ def latest_log_time(raw: DataFrame):
 
 
 def records(spark: SparkSession, data_dir: str, since=None, until=None) -> DataFrame:
-    """Run records of the lines exported from ``since`` to ``until``; the scan skips files outside these bounds."""
-    return R.run_records(_log(spark, data_dir, since, until))
+    """Run records of the lines exported from ``since`` to ``until``.
+
+    Parsed lines are kept in a table below the session's checkpoint folder, which all its analyses of a log share.
+    Only files that are new since the last analysis are parsed, and a time range opens only its dates.
+    """
+    name = hashlib.sha256(table_path(data_dir, "log_events").encode()).hexdigest()[:16]
+    parsed = ParsedLog(spark, f"{checkpoint_dir(spark)}/parsed-log-{name}")
+    parsed.extend(_log(spark, data_dir))
+    return R.records_of_events(parsed.read(since, until))
 
 
 def _nodes(spark: SparkSession, data_dir: str, now=None, stale_minutes: int = 30, include_tests: bool = False,
            tests_only: bool = False) -> DataFrame:
     raw = _log(spark, data_dir)
     now = now if now is not None else latest_log_time(raw)
-    return R.classify_nodes(R.run_records(raw), now, stale_minutes=stale_minutes,
+    return R.classify_nodes(records(spark, data_dir), now, stale_minutes=stale_minutes,
                             include_tests=include_tests, tests_only=tests_only)
 
 
@@ -69,7 +78,7 @@ def recent_records_retention(spark: SparkSession, data_dir: str, now=None) -> Da
     """Run records trimmed to the last 15 minutes when the oldest start is over 30 minutes old."""
     raw = _log(spark, data_dir)
     now = now if now is not None else latest_log_time(raw)
-    return R.retain_recent(R.run_records(raw), now)
+    return R.retain_recent(records(spark, data_dir), now)
 
 
 def completed_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +90,7 @@ def stale_models(spark: SparkSession, data_dir: str, days: int = 7, now=None) ->
     """Models whose latest successful run is older than ``days`` days: candidates for a broken schedule."""
     raw = _log(spark, data_dir)
     now = now if now is not None else latest_log_time(raw)
-    return R.stale_models(R.run_records(raw), now, days)
+    return R.stale_models(records(spark, data_dir), now, days)
 
 
 def node_run_status(spark: SparkSession, data_dir: str, now=None, stale_minutes: int = 30,
@@ -123,7 +132,7 @@ def failed_node_details(spark: SparkSession, data_dir: str, now=None) -> DataFra
     """Failed node runs with the last non-empty error text of that model in that invocation."""
     raw = _log(spark, data_dir)
     now = now if now is not None else latest_log_time(raw)
-    recs = R.run_records(raw)
+    recs = records(spark, data_dir)
     return R.failed_node_details(R.classify_nodes(recs, now), recs)
 
 
@@ -167,14 +176,14 @@ def entity_timeline(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """One span per invocation and entity with counts and an overall status."""
     raw = _log(spark, data_dir)
     now = now if now is not None else latest_log_time(raw)
-    return A.entity_timeline(R.classify_nodes(R.run_records(raw), now), now)
+    return A.entity_timeline(R.classify_nodes(records(spark, data_dir), now), now)
 
 
 def live_nodes(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Node runs still running, with elapsed time, progress and a running count per entity."""
     raw = _log(spark, data_dir)
     now = now if now is not None else latest_log_time(raw)
-    return A.live_nodes(R.classify_nodes(R.run_records(raw), now), now)
+    return A.live_nodes(R.classify_nodes(records(spark, data_dir), now), now)
 
 
 def _run_results(spark: SparkSession, data_dir: str) -> DataFrame:
