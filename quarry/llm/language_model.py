@@ -24,6 +24,8 @@ from quarry.session import materialize
 SYMBOLS, ORDER = 128, 3
 # A trigram that came up within so many characters before is a repeat.
 NEAR = 256
+# At most so many ids of trusted documents are sent to all executors.
+SENT_IDS = 5_000_000
 
 
 def _folds() -> np.ndarray:
@@ -88,9 +90,13 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.array([lang] * len(codes), pa.string()), "gram": codes, "n": total[codes]})
 
 
-def _discounts(counts: DataFrame, group: str = "lang") -> DataFrame:
-    """Per ``group``, what is taken from n-grams seen once, twice and more often, from how many there are of each."""
-    c = [F.count_if(F.col("n") == i).cast("double") for i in range(1, 5)]
+def _discounts(counts: DataFrame, group: str = "lang", grams: str | None = None) -> DataFrame:
+    """Per ``group``, what is taken from n-grams seen once, twice and more often, from how many there are of each.
+
+    A row of ``counts`` stands for one n-gram, or for as many as its column ``grams`` says.
+    """
+    one = F.col(grams) if grams else F.lit(1)
+    c = [F.sum(F.when(F.col("n") == i, one).otherwise(0)).cast("double") for i in range(1, 5)]
     seen = counts.groupBy(group).agg(*[x.alias(f"c{i}") for i, x in enumerate(c, 1)])
     y = F.col("c1") / F.greatest(F.col("c1") + 2 * F.col("c2"), F.lit(1.0))
 
@@ -227,15 +233,15 @@ def judge_fluency(
     news_spread: float = 3.5,
     word_spread: float = 4.0,
     word_slack: float = 10.0,
-    most_trusted: int = 5_000,
+    most_trusted: int | None = None,
 ) -> DataFrame:
     """``docs`` with scores, their limits and ``kept`` (they replace input columns of these names).
 
     The scores are ``perplexity`` (per character; ``limit``), ``news`` (``least_news``) and ``word_bits`` (``most_word_bits``).
 
-    The model learns from the documents whose ids are in ``trusted`` (a column named as
-    ``id_col``), each language by itself. Of more than ``most_trusted`` ids it takes as many, chosen by a hash, so that they can be sent
-    to all executors and no text is shuffled for training; limits come from the scores of all trusted documents.
+    The model learns from all documents whose ids are in ``trusted`` (a column named as
+    ``id_col``), each language by itself. For a quick trial, ``most_trusted`` makes it learn from so many of them, chosen by a hash; limits
+    come from the scores of all trusted documents in any case.
     A language's limit lies ``spread`` times as far
     above the median of its trusted documents as their ``quantile`` does, measured in bits per character.
     Texts that repeat themselves have a usual perplexity but few news (see ``CharacterModel.score``), so there
@@ -250,8 +256,11 @@ def judge_fluency(
     lang, text = F.coalesce(F.col(lang_col), F.lit("")), F.coalesce(F.col(text_col), F.lit(""))
     plain = [lang.alias("lang"), text.alias("text")]
     ids = trusted.select(id_col).filter(F.col(id_col).isNotNull()).distinct()
-    taught = materialize(ids.orderBy(F.xxhash64(id_col), id_col).limit(most_trusted), "trusted-sample")
-    good = docs.join(F.broadcast(taught), id_col, "left_semi").select(*plain)
+    ids = materialize(ids, "trusted-ids")
+    taught = ids if most_trusted is None else ids.orderBy(F.xxhash64(id_col), id_col).limit(most_trusted)
+    # Up to so many ids, no text is shuffled to find the trusted ones.
+    taught = F.broadcast(taught) if ids.count() <= SENT_IDS else taught
+    good = docs.join(taught, id_col, "left_semi").select(*plain)
     model = train(good)
     words = word_bits(docs.select(*plain), good, _discounts)
     digest = text_digest(text, lang)

@@ -103,6 +103,16 @@ def test_a_sample_of_trusted_texts_is_enough(spark):
     assert judge_fluency(rows(spark, []), trusted).count() == 0
 
 
+def test_every_trusted_text_counts(spark):
+    # More documents than a sample would hold; their words are made up, and each pair of texts shares one of its own.
+    texts = [f"common words around the {chr(97 + i % 26)}{i // 2}word here" for i in range(0, 12_000)]
+    docs = rows(spark, texts)
+    judged = judge_fluency(docs, spark.range(len(texts)).withColumnRenamed("id", "doc_id"))
+    bits = {r["doc_id"]: r["perplexity"] for r in judged.select("doc_id", "perplexity").collect()}
+    again = judge_fluency(docs, spark.range(len(texts)).withColumnRenamed("id", "doc_id"), most_trusted=len(texts)).select("doc_id", "perplexity")
+    assert {r["doc_id"]: r["perplexity"] for r in again.collect()} == pytest.approx(bits)
+
+
 def test_texts_that_repeat_common_words_are_not_fluent(spark):
     rng = np.random.default_rng(5)
     syllables = "the er on in tion ment ing re al".split()
