@@ -39,12 +39,15 @@ class BatchStore:
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows, replacing whatever an earlier attempt of this batch left."""
+    def write(self, df: DataFrame, batch_id: int, dealt: bool = False) -> None:
+        """Write one batch's rows, replacing whatever an earlier attempt of this batch left.
+
+        ``dealt`` says that the rows of a bucket lie in few tasks already.
+        """
         rows = df.select(*self.schema.fieldNames())
-        if self.bucket:
-            # One file per bucket instead of one per task and bucket.
-            rows = rows.repartition(self.bucket)
+        if self.bucket and not dealt:
+            # One file per bucket instead of one per task and bucket; a large bucket is split over several tasks.
+            rows = rows.hint("rebalance", self.bucket)
         writer = rows.write.mode("overwrite")
         if self.bucket:
             writer = writer.partitionBy(self.bucket)
@@ -60,6 +63,11 @@ class BatchStore:
         except AnalysisException:
             return None
 
+    def is_empty(self, spark: SparkSession, before: int) -> bool:
+        """Whether no batch before ``before`` was committed."""
+        done = self.committed(spark)
+        return done is None or done.filter(F.col("batch_id") < before).isEmpty()
+
     def read(self, spark: SparkSession, before: int | None = None, include: int | None = None,
              like: DataFrame | None = None) -> DataFrame:
         """Rows of committed batches (those before ``before`` if given), plus batch ``include``.
@@ -82,7 +90,8 @@ class BatchStore:
             ids = ids.filter(F.col("batch_id") < before)
         if include is not None:
             ids = ids.unionByName(spark.createDataFrame([(include,)], COMMIT_SCHEMA))
-        return rows.join(ids.distinct(), "batch_id", "left_semi")
+        # Sent to all tasks: a join dealt by batch would put a whole batch into one of them.
+        return rows.join(F.broadcast(ids.distinct()), "batch_id", "left_semi")
 
     def latest_by(self, spark: SparkSession, keys: list[str]) -> DataFrame:
         """Merge-on-read: for each key, the rows of the newest committed batch that wrote it."""

@@ -138,3 +138,15 @@ def test_node_status_after_a_restart_is_as_of_the_new_time(spark, small_dir, wor
     for now in (first - dt.timedelta(days=30), first + dt.timedelta(days=1)):
         streamed = S.node_status_stream(spark, small_dir, root=f"{workdir}/status", now=now)
         assert rows_of_spark(streamed) == rows_of_spark(R.classify_nodes(R.run_records(raw), now))
+
+
+def test_a_batch_is_not_read_by_one_task(spark, tmp_path):
+    from quarry.streaming.store import BatchStore
+
+    store = BatchStore(str(tmp_path / "rows"), spark.range(1).withColumnRenamed("id", "k").schema)
+    store.write(spark.range(10).withColumnRenamed("id", "k"), 0)
+    store.commit(spark, 0)
+    read = store.read(spark)
+    assert read.count() == 10
+    assert "hashpartitioning(batch_id" not in read._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in read._jdf.queryExecution().executedPlan().toString()
