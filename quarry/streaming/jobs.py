@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,7 @@ def _run(stream: DataFrame, checkpoint: str, handler, trigger_available_now: boo
 
 
 SEQ_RANGE = 1 << 20
+SEQ_BLOCK = 1 << 16
 
 
 def dedupe_log_stream(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
@@ -80,11 +81,15 @@ def dedupe_log_stream(spark: SparkSession, source: DataFrame, root: str) -> Data
     store = BatchStore(f"{root}/lines", schema, bucket="seq_range")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Sequence numbers grow with delivery, so a batch touches few ranges and
-        # only those ranges of earlier batches are read.
-        fresh = batch.dropDuplicates(["seq"]).withColumn("seq_range", F.floor(F.col("seq") / SEQ_RANGE))
-        seen = store.read(spark, before=batch_id, like=fresh).select("seq_range", "seq")
-        store.write(fresh.join(seen, ["seq_range", "seq"], "left_anti"), batch_id)
+        new = batch.withColumn("seq_range", F.floor(F.col("seq") / SEQ_RANGE))
+        if not store.is_empty(spark, before=batch_id):
+            # Sequence numbers grow with delivery, so a batch touches few ranges and
+            # only those ranges of earlier batches are read.
+            seen = store.read(spark, before=batch_id, like=new).select("seq_range", "seq")
+            new = new.join(seen, ["seq_range", "seq"], "left_anti")
+        # Lines are dealt once, by blocks: copies meet there, and a range's lines are written by few tasks.
+        blocks = new.withColumn("seq_block", F.floor(F.col("seq") / SEQ_BLOCK)).repartition("seq_block")
+        store.write(blocks.dropDuplicates(["seq_block", "seq"]), batch_id, dealt=True)
         store.commit(spark, batch_id)
 
     _run(source, f"{root}/_checkpoint", handle)
@@ -97,8 +102,8 @@ _LINE_SCHEMA = T.StructType([*LOG_EVENTS.fields, T.StructField("invocation_id",
 STATE_BUCKETS = 256
 
 
-def _bucket(col: str, buckets: int = STATE_BUCKETS):
-    return F.pmod(F.xxhash64(F.coalesce(F.col(col), F.lit(""))), F.lit(buckets)).cast("int")
+def _bucket(key: Column, buckets: int = STATE_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.coalesce(key, F.lit(""))), F.lit(buckets)).cast("int")
 
 
 def node_status_stream(spark: SparkSession, source: DataFrame, root: str, now, stale_minutes: int = 30) -> DataFrame:
@@ -115,13 +120,14 @@ def node_status_stream(spark: SparkSession, source: DataFrame, root: str, now, s
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Copies of a line are identical, so they share an invocation and a bucket:
         # only the touched buckets of earlier batches are read.
-        tagged = (
-            batch.dropDuplicates(["seq"])
-            .withColumn("invocation_id", F.get_json_object("message", "$.info.invocation_id"))
-            .withColumn("inv_bucket", _bucket("invocation_id"))
-        )
-        seen = lines.read(spark, before=batch_id, like=tagged).select("inv_bucket", "seq")
-        lines.write(tagged.join(seen, ["inv_bucket", "seq"], "left_anti"), batch_id)
+        # Lines without an invocation are spread over all buckets.
+        tagged = batch.withColumn("invocation_id", F.get_json_object("message", "$.info.invocation_id")).withColumn(
+            "inv_bucket", _bucket(F.coalesce("invocation_id", F.col("seq").cast("string"))))
+        new = tagged.dropDuplicates(["seq"])
+        if not lines.is_empty(spark, before=batch_id):
+            seen = lines.read(spark, before=batch_id, like=tagged).select("inv_bucket", "seq")
+            new = new.join(seen, ["inv_bucket", "seq"], "left_anti")
+        lines.write(new, batch_id)
         touched = tagged.filter(F.col("invocation_id").isNotNull()).select("inv_bucket", "invocation_id").distinct()
         history = lines.read(spark, include=batch_id, like=touched).join(
             touched, ["inv_bucket", "invocation_id"], "left_semi")
@@ -209,7 +215,7 @@ def keep_current(spark: SparkSession, source: DataFrame, root: str, key: str,
     built = BatchStore(f"{root}/dimension", build(spark.createDataFrame([], source.schema)).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("key_bucket", _bucket(key))
+        keyed = batch.withColumn("key_bucket", _bucket(F.col(key)))
         rows.write(keyed, batch_id)
         touched = keyed.select("key_bucket", key).distinct()
         history = rows.read(spark, include=batch_id, like=touched).join(touched, ["key_bucket", key], "left_semi")
