@@ -11,14 +11,12 @@ the gap at the start of a bucket from a small table holding one row per
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import materialize
 
-_BKT, _LOCAL, _BLAST, _CARRY = "__bucket", "__local", "__bucket_last", "__carry"
+_BKT, _REAL, _BLAST, _CARRY = "__bucket", "__real", "__bucket_last", "__carry"
 
 
 def carry_last(
@@ -45,11 +43,6 @@ def carry_last(
         return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
 
     base = df.withColumn(_BKT, bucket)
-    w_in = (
-        Window.partitionBy(*keys, _BKT).orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = base.withColumn(_LOCAL, F.last(value, ignorenulls=True).over(w_in))
-
     order_key = F.struct(*[F.col(c) for c in order])
     extreme = F.min_by if descending else F.max_by
     per_bucket = base.groupBy(*keys, _BKT).agg(
@@ -60,15 +53,15 @@ def carry_last(
         .orderBy(F.col(_BKT).desc() if descending else F.col(_BKT).asc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    group = {c: f"__carry_{i}" for i, c in enumerate([*keys, _BKT])}
-    carry = per_bucket.withColumn(_CARRY, F.last(_BLAST, ignorenulls=True).over(w_b)).select(
-        *[F.col(c).alias(k) for c, k in group.items()], _CARRY)
-    same_bucket = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(k)) for c, k in group.items()])
-    return (
-        local.join(carry, same_bucket, "left")
-        .withColumn(out, F.coalesce(F.col(_LOCAL), F.col(_CARRY)))
-        .drop(_BKT, _LOCAL, _CARRY, *group.values())
+    carried = per_bucket.withColumn(_CARRY, F.last(_BLAST, ignorenulls=True).over(w_b)).filter(F.col(_CARRY).isNotNull())
+    # What a bucket starts with becomes its first row, so that the rows themselves are dealt once.
+    rows = base.withColumn(_REAL, F.lit(True)).unionByName(
+        carried.select(*keys, _BKT, _CARRY, F.lit(False).alias(_REAL)), allowMissingColumns=True)
+    w_in = (
+        Window.partitionBy(*keys, _BKT).orderBy(F.col(_REAL), *sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    found = F.last(F.coalesce(F.col(_CARRY), F.col(value)), ignorenulls=True).over(w_in)
+    return rows.withColumn(out, found).filter(_REAL).drop(_BKT, _CARRY, _REAL)
 
 
 def asof_nearest(
