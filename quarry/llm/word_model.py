@@ -28,7 +28,7 @@ DROPPED_BITS = 16
 # The first so many bits of the known n-grams are marked in a map of 8 MB, whatever their number.
 MARKED_BITS = 26
 # The n-grams of all texts take more room than the texts, so a part of them is dealt at a time.
-ROUNDS = 6
+ROUNDS = 8
 
 
 def press(values: np.ndarray) -> bytes:
@@ -37,11 +37,6 @@ def press(values: np.ndarray) -> bytes:
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _short(values: np.ndarray) -> np.ndarray:
-    """Numbers to one part in 100,000, whose last byte is zero and takes no room once pressed."""
-    return ((values.astype(np.float32).view(np.uint32) + np.uint32(128)) & np.uint32(0xFFFFFF00)).view(np.float32)
-
-
 def unpress(data: bytes, kind: type) -> np.ndarray:
     size = int.from_bytes(data[:8], "little")
     raw = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8) if size else np.zeros(0, np.uint8)
@@ -187,7 +182,7 @@ def _shares(shards: int, part: int) -> Callable[[Iterable[pa.RecordBatch]], Iter
         for batch in batches:
             for row in batch.to_pylist():
                 context, word, n, cut, new, _, left = _contexts(row)
-                own = _short((n - cut) / np.repeat(left, np.diff(new, append=len(n))))
+                own = ((n - cut) / np.repeat(left, np.diff(new, append=len(n)))).astype(np.float32)
                 asked = ((word >> np.uint64(32 - DROPPED_BITS)) * np.uint64(shards) >> np.uint64(32)) % np.uint64(ROUNDS) == part
                 waiting.append((word[asked], _bigram(context, word)[asked], own[asked]))
                 if sum(len(w[0]) for w in waiting) >= 4 * PACK_WORDS:
@@ -213,7 +208,7 @@ def _values(shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         grams = np.concatenate([words, gram])
         bits = np.concatenate([known["value"].to_numpy()[order], np.log2(1 + own / p[np.searchsorted(words, word)])])
         order = np.argsort(grams)
-        grams, bits = grams[order], _short(bits[order])
+        grams, bits = grams[order], bits[order].astype(np.float32)
         at = _by_shard(grams, shards)
         rows = [(i, press(np.diff(grams[a:b], prepend=np.uint64(0))), press(bits[a:b])) for i, (a, b) in enumerate(zip(at, at[1:])) if a < b]
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), VALUES.types)], schema=VALUES)
