@@ -56,10 +56,9 @@ class ParsedLog:
             return 0
         paths, part = [r["path"] for r in states], uuid.uuid4().hex
         # Spark opens only the files that a filter on their path leaves.
-        lines = parse_events(log.filter(F.col("_metadata.file_path").isin(paths)))
-        # Dates of many lines are split over several files, those of few lines have one.
-        dated = lines.withColumn("date", F.to_date("ts")).hint("rebalance", "date")
-        dated.write.partitionBy("date").parquet(f"{self.root}/{generation}/lines/part={part}")
+        lines = parse_events(log.filter(F.col("_metadata.file_path").isin(paths)), dated=True)
+        # Events come in ranges of time, so dates of many lines are split over several files and those of few lines have one or two.
+        lines.write.partitionBy("date").parquet(f"{self.root}/{generation}/lines/part={part}")
         noted = self.spark.createDataFrame([(r["path"], r["modified"], part) for r in states], FILES)
         noted.coalesce(1).write.mode("append").parquet(f"{self.root}/{generation}/files")
         return len(states)

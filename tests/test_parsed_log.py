@@ -56,3 +56,10 @@ def test_a_changed_file_starts_anew(spark, small_dir, workdir):
         f"{workdir}/parsed/0/files")
     assert table.extend(scan) == 1 and table.extend(scan) == 0
     assert in_order(table.read()) == in_order(R.parse_events(log))
+
+
+def test_the_table_is_written_after_one_shuffle(spark, small_dir):
+    dated = R.parse_events(read_log_events(spark, small_dir, codes=None), dated=True)
+    # In this order already, lines are not sorted again for their dates' folders.
+    plan = dated.sortWithinPartitions("date")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
