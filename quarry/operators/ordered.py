@@ -27,6 +27,7 @@ def carry_last(
     out: str,
     bucket: Column | None = None,
     descending: bool = False,
+    rising: bool = False,
 ) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` at or before each row within ``keys``.
 
@@ -35,7 +36,8 @@ def carry_last(
     non-NULL value at or after each row. ``bucket`` must be non-decreasing in the
     order (for example the hour of a timestamp); it bounds how many rows of one
     key a single task sorts. Without it, a key's rows are sorted together.
-    Rows with a NULL key form a group of their own.
+    Rows with a NULL key form a group of their own. ``rising`` says that the values
+    never fall along the scan: a bucket's last one is then its largest, which is found without sorting.
     """
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     if bucket is None:
@@ -45,9 +47,8 @@ def carry_last(
     base = df.withColumn(_BKT, bucket)
     order_key = F.struct(*[F.col(c) for c in order])
     extreme = F.min_by if descending else F.max_by
-    per_bucket = base.groupBy(*keys, _BKT).agg(
-        extreme(F.col(value), F.when(F.col(value).isNotNull(), order_key)).alias(_BLAST)
-    )
+    last = F.max(value) if rising else extreme(F.col(value), F.when(F.col(value).isNotNull(), order_key))
+    per_bucket = base.groupBy(*keys, _BKT).agg(last.alias(_BLAST))
     w_b = (
         Window.partitionBy(*keys)
         .orderBy(F.col(_BKT).desc() if descending else F.col(_BKT).asc())

@@ -12,6 +12,7 @@ from quarry.operators import runlog as R
 from quarry.operators import runstats as A
 from quarry.plans import runlog as P
 from quarry.sources.schemas import LOG_EVENTS
+from quarry.sources.tables import read_log_events
 
 ORACLES = [
     ("run_log_extract", P.RUN_LOG_EXTRACT_SQL),
@@ -140,3 +141,13 @@ def test_configuration_keeps_numbers_as_written(spark):
     lines = spark.createDataFrame([(None, message, "s", 1), (None, "container_start {", "s", 2)], "ts timestamp, message string, log_stream string, seq long")
     found = {r["config_key"]: r["config_value"] for r in R.run_config(lines).collect()}
     assert found == {"a": "0.00001", "b": "12345678901234567890.5", "c": None, "d": "x", "e": "[1,2]", "f": "true"}
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_starts_are_matched_without_sorting_what_is_read(spark, small_dir):
+    events = R.parse_events(read_log_events(spark, small_dir, codes=None)).localCheckpoint()
+    # A sorting aggregate would hold all node lines that a task reads.
+    assert "SortAggregate" not in plan_of(R.records_of_events(events).filter("record_type = 'MODEL_END'"))
