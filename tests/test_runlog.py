@@ -151,3 +151,14 @@ def test_starts_are_matched_without_sorting_what_is_read(spark, small_dir):
     events = R.parse_events(read_log_events(spark, small_dir, codes=None)).localCheckpoint()
     # A sorting aggregate would hold all node lines that a task reads.
     assert "SortAggregate" not in plan_of(R.records_of_events(events).filter("record_type = 'MODEL_END'"))
+
+
+def test_oldest_start_needs_no_matched_starts(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    events = R.parse_events(read_log_events(spark, small_dir, codes=None)).localCheckpoint()
+    for some in (events, events.filter("code <> 'Q011'"), events.filter("code = 'Z038'"), events.filter("false")):
+        recs = R.records_of_events(some)
+        found = R.oldest_start(recs)
+        assert found.first()["oldest"] == recs.agg(F.min("start_time")).first()[0]
+        assert "Window" not in plan_of(found)
