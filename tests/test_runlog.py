@@ -147,6 +147,13 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lines_are_dealt_before_any_are_sorted(spark, small_dir):
+    plan = plan_of(R.parse_events(read_log_events(spark, small_dir, codes=None)))
+    assert plan.count("Exchange ") == 1
+    read = plan[plan.index("Exchange "):]
+    assert "Sort" not in read and "from_json" not in read
+
+
 def test_starts_are_matched_without_sorting_what_is_read(spark, small_dir):
     events = R.parse_events(read_log_events(spark, small_dir, codes=None)).localCheckpoint()
     # A sorting aggregate would hold all node lines that a task reads.
