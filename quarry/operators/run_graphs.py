@@ -31,6 +31,17 @@ def run_edges(manifests: DataFrame) -> DataFrame:
         F.col("node").isNotNull()).distinct()
 
 
+def next_readers(latest: DataFrame, edges: DataFrame, found: DataFrame) -> DataFrame:
+    """What reads the ``latest`` nodes and is not among those ``found``.
+
+    Ids repeat so much that files of a few MB hold rows of hundreds, so both joins are shuffled: judged by its
+    files, a side would be sent through the Spark driver in every round.
+    """
+    key = ["invocation_id", "failed", "node"]
+    step = latest.join(edges.hint("merge"), ["invocation_id", "node"]).select("invocation_id", "failed", F.col("reader").alias("node"))
+    return step.distinct().join(found.hint("merge"), key, "left_anti").select(*key)
+
+
 def failed_node_impact(results: DataFrame, manifests: DataFrame) -> DataFrame:
     """Per failed node of a run, how many other nodes depend on it in any number of steps, and how many of those were skipped.
 
@@ -40,11 +51,9 @@ def failed_node_impact(results: DataFrame, manifests: DataFrame) -> DataFrame:
     nodes = node_results(results)
     failed = materialize(nodes.filter(F.col("status").isin(*FAILED)).select("invocation_id", "unique_id").distinct(), "failed_nodes")
     edges = materialize(run_edges(manifests).join(failed.select("invocation_id").distinct(), "invocation_id", "left_semi"), "run_edges")
-    key = ["invocation_id", "failed", "node"]
     rounds = Rounds(failed.select("invocation_id", F.col("unique_id").alias("failed"), F.col("unique_id").alias("node")))
     while not rounds.latest.isEmpty():
-        step = rounds.latest.join(edges, ["invocation_id", "node"]).select("invocation_id", "failed", F.col("reader").alias("node"))
-        rounds.add(step.distinct().join(rounds.all(), key, "left_anti").select(*key))
+        rounds.add(next_readers(rounds.latest, edges, rounds.all()))
     skipped = nodes.filter(F.col("status") == "skipped").select(
         "invocation_id", F.col("unique_id").alias("node"), F.lit(True).alias("was_skipped")).distinct()
     # Every failed node was found as its own start, which does not count.

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from quarry.operators.run_graphs import failed_node_impact, invocation_critical_path
+from quarry.operators.run_graphs import failed_node_impact, invocation_critical_path, next_readers
 from quarry.plans import run_graphs as P
 from quarry.sources.schemas import RUN_MANIFESTS, RUN_RESULTS
 from row_comparison import assert_same
@@ -83,3 +83,11 @@ def test_critical_paths_with_ties(spark, seed):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], RUN_RESULTS), spark.createDataFrame([], RUN_MANIFESTS)
     assert failed_node_impact(*empty).count() == 0 and invocation_critical_path(*empty).count() == 0
+
+
+def test_the_search_sends_no_ids_through_the_driver(spark):
+    latest = spark.createDataFrame([("r", "a", "a")], "invocation_id string, failed string, node string")
+    edges = spark.createDataFrame([("r", "a", "b"), ("r", "a", "a"), ("s", "a", "c")], "invocation_id string, node string, reader string")
+    found = next_readers(latest, edges, latest)
+    assert [tuple(r) for r in found.collect()] == [("r", "a", "b")]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
