@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from quarry.llm.ranks import shuffled_ranks
 
 # The most entries (of four bytes) of a plan of turns that is broadcast.
 MOST_SENT = 4_000_000
+TURNS = pa.schema([
+    ("source", pa.string()), *[(c, pa.int64()) for c in ("first", "end", "start", "share", "round")], ("slots", pa.list_(pa.int32())),
+])
 
 
 def fair_slots(shares: dict[str, int]) -> dict[str, list[int]]:
@@ -111,9 +115,8 @@ def mix_sources(
     )
     blocks = {r["source"]: -(-r["count"] // block_rows) for r in base.groupBy("source").count().collect()}
     plan = schedule(blocks, shares)
-    turns = spark.createDataFrame(
-        plan, "source string, first long, end long, start long, share long, round long, slots array<int>"
-    )
+    # An Arrow table needs no Python worker to be read, as a list of rows would.
+    turns = spark.createDataFrame(pa.Table.from_pylist([dict(zip(TURNS.names, row)) for row in plan], TURNS))
     if sum(len(row[-1]) for row in plan) <= MOST_SENT:
         turns = F.broadcast(turns)
     key = [F.col(f"key{i}") for i in range(len(key_cols))]

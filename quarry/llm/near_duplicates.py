@@ -236,7 +236,8 @@ def near_duplicate_groups(
         .groupBy("key", "low", "high")
         .applyInPandas(_cross_links(percent), "u long, v long")
     )
-    every = links.union(rest).union(copies)
+    # Written out, as two Python steps in one task need two workers, and those keep their memory for later jobs.
+    every = links.union(materialize(rest, "cross-links")).union(copies)
     groups = components(every)
     out = signed.join(groups, "id", "left")
     component = F.coalesce("component", "id")

@@ -248,3 +248,21 @@ def test_best_fit_takes_the_tightest_window():
     sizes = rng.integers(1, 100, 2000).tolist()
     places = pack(sizes, OpenWindows(100), iter(range(5000)))
     assert len({w for w, _ in places}) <= math.ceil(sum(sizes) / 100 * 1.03)
+
+
+def test_near_duplicate_links_take_one_python_worker_a_task(spark, monkeypatch):
+    from quarry.llm import near_duplicates
+
+    plans, join = [], near_duplicates.components
+
+    def watched(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return join(links)
+
+    monkeypatch.setattr(near_duplicates, "components", watched)
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "quite another text of a few words")], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == {1: 1, 2: 1, 3: 3}
+    # Links are grouped by a Python step, so none may be left in the plan that makes them.
+    assert len(plans) == 2 and not any("InPandas" in p or "InArrow" in p or "EvalPython" in p for p in plans)
