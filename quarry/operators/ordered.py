@@ -28,6 +28,7 @@ def carry_last(
     bucket: Column | None = None,
     descending: bool = False,
     rising: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` at or before each row within ``keys``.
 
@@ -38,6 +39,7 @@ def carry_last(
     key a single task sorts. Without it, a key's rows are sorted together.
     Rows with a NULL key form a group of their own. ``rising`` says that the values
     never fall along the scan: a bucket's last one is then its largest, which is found without sorting.
+    ``tasks`` is how many tasks share the buckets; by default Spark's number of shuffle partitions.
     """
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     if bucket is None:
@@ -58,6 +60,8 @@ def carry_last(
     # What a bucket starts with becomes its first row, so that the rows themselves are dealt once.
     rows = base.withColumn(_REAL, F.lit(True)).unionByName(
         carried.select(*keys, _BKT, _CARRY, F.lit(False).alias(_REAL)), allowMissingColumns=True)
+    if tasks:
+        rows = rows.repartition(tasks, *keys, _BKT)
     w_in = (
         Window.partitionBy(*keys, _BKT).orderBy(F.col(_REAL), *sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -67,7 +67,7 @@ class ParsedLog:
         """Run events, each once, of the lines exported from ``since`` to ``until``, as ``parse_events`` gives them."""
         generation = self._generation()
         parts = [r["part"] for r in self._files(generation).select("part").distinct().collect()]
-        schema = parse_events(self.spark.createDataFrame([], LOG_EVENTS)).schema
+        schema = parse_events(self.spark.createDataFrame([], LOG_EVENTS), tasks=1).schema
         if not parts:
             return self.spark.createDataFrame([], schema)
         lines = self.spark.read.schema(T.StructType([*schema, T.StructField("date", T.DateType())])).option(

@@ -154,6 +154,20 @@ def test_lines_are_dealt_before_any_are_sorted(spark, small_dir):
     assert "Sort" not in read and "from_json" not in read
 
 
+def test_a_task_gets_no_more_lines_of_a_longer_log(spark, small_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    raw = read_log_events(spark, small_dir, codes=None)
+    text = raw.agg(F.sum(F.octet_length("message"))).first()[0]
+    # As if the log had forty times the text that one task gets.
+    monkeypatch.setattr(R, "TASK_TEXT_BYTES", text // 40, raising=False)
+    each = R.parse_events(raw).groupBy(F.spark_partition_id()).count()
+    assert each.agg(F.max("count")).first()[0] < raw.count() / 15
+    nodes = R.run_records(raw).filter("record_type = 'MODEL_END'")
+    sorted_for_matching = nodes.select("*", F.spark_partition_id().alias("task")).select("task").distinct().count()
+    assert sorted_for_matching > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_starts_are_matched_without_sorting_what_is_read(spark, small_dir):
     events = R.parse_events(read_log_events(spark, small_dir, codes=None)).localCheckpoint()
     # A sorting aggregate would hold all node lines that a task reads.
